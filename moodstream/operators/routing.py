@@ -31,7 +31,7 @@ def parse_regions(region_boxes: DataFrame) -> DataFrame:
     (white space around each allowed) are left out.
     """
     parts = F.split(F.col("bbox"), ",")
-    nums = [F.trim(parts[i], " \t\r\n") for i in range(4)]
+    nums = [F.regexp_replace(parts[i], r"^\s+|\s+$", "") for i in range(4)]
     ok = F.size(parts) == 4
     for n in nums:
         ok = ok & n.rlike(_NUMBER)
