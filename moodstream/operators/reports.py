@@ -7,15 +7,20 @@ per partition, not a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.functions.dates import MS_PER_HOUR, utc_day, utc_hour
 from moodstream.functions.text import Dictionaries, emoji_counts
 from moodstream.operators.common import top_k_per_group
 
-_CREATED = F.col("tweet.created_at")
-_LEVEL = F.col("feeling.level")
+
+def _created() -> Column:
+    return F.col("tweet.created_at")
+
+
+def _level() -> Column:
+    return F.col("feeling.level")
 
 
 def _mood_stats(level):
@@ -27,12 +32,12 @@ def _mood_stats(level):
 
 def daily_city_mood(posts: DataFrame) -> DataFrame:
     """Per city and UTC day: posts, level sum and mean, positive/negative/neutral counts."""
-    dated = posts.where(_CREATED != 0).withColumn("day", utc_day(_CREATED))
+    dated = posts.where(_created() != 0).withColumn("day", utc_day(_created()))
     agg = dated.groupBy("city", "day").agg(
-        *_mood_stats(_LEVEL),
-        F.count_if(_LEVEL > 0).alias("positive"),
-        F.count_if(_LEVEL < 0).alias("negative"),
-        F.count_if(_LEVEL == 0).alias("neutral"),
+        *_mood_stats(_level()),
+        F.count_if(_level() > 0).alias("positive"),
+        F.count_if(_level() < 0).alias("negative"),
+        F.count_if(_level() == 0).alias("neutral"),
     )
     return agg.select(
         "city", "day", "posts", "level_sum", (F.col("level_sum") / F.col("posts")).alias("mean_level"),
@@ -42,15 +47,15 @@ def daily_city_mood(posts: DataFrame) -> DataFrame:
 
 def hourly_mood_profile(posts: DataFrame) -> DataFrame:
     """Per city and UTC hour of day, pooled over all days."""
-    hourly = posts.where(_CREATED != 0).withColumn("hour", utc_hour(_CREATED))
-    agg = hourly.groupBy("city", "hour").agg(*_mood_stats(_LEVEL))
+    hourly = posts.where(_created() != 0).withColumn("hour", utc_hour(_created()))
+    agg = hourly.groupBy("city", "hour").agg(*_mood_stats(_level()))
     return agg.select("city", "hour", "posts", "level_sum", (F.col("level_sum") / F.col("posts")).alias("mean_level"))
 
 
 def mood_by_language(posts: DataFrame) -> DataFrame:
     """Per city and declared post language (``unknown`` when missing or null)."""
     lang = F.coalesce(F.col("origin.lang"), F.lit("unknown"))
-    return posts.withColumn("lang", lang).groupBy("city", "lang").agg(*_mood_stats(_LEVEL))
+    return posts.withColumn("lang", lang).groupBy("city", "lang").agg(*_mood_stats(_level()))
 
 
 def author_activity_top(posts: DataFrame, k: int = 10) -> DataFrame:
@@ -59,7 +64,7 @@ def author_activity_top(posts: DataFrame, k: int = 10) -> DataFrame:
         posts.where(F.col("user.id") != 0)
         .groupBy("city", F.col("user.id").alias("user_id"))
         .agg(
-            *_mood_stats(_LEVEL),
+            *_mood_stats(_level()),
             F.max_by(F.col("user.screen_name"), F.col("id")).alias("screen_name"),
         )
     )
@@ -92,7 +97,7 @@ def approx_distinct_authors_daily(posts: DataFrame, lg_config_k: int = 14) -> Da
     come out exact) and about 0.8% relative error at ``lg_config_k`` 14.  Daily sketches can
     be kept and merged with ``hll_union_agg`` for long periods.
     """
-    dated = posts.where((_CREATED != 0) & (F.col("user.id") != 0)).withColumn("day", utc_day(_CREATED))
+    dated = posts.where((_created() != 0) & (F.col("user.id") != 0)).withColumn("day", utc_day(_created()))
     agg = dated.groupBy("city", "day").agg(
         F.count(F.lit(1)).alias("posts"),
         F.hll_sketch_agg(F.col("user.id"), lg_config_k).alias("sketch"),
@@ -108,14 +113,14 @@ def approx_level_quantiles(posts: DataFrame, accuracy: int = 10_000) -> DataFram
     """
     agg = posts.groupBy("city").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(_LEVEL, [0.5, 0.9], accuracy).alias("q"),
+        F.percentile_approx(_level(), [0.5, 0.9], accuracy).alias("q"),
     )
     return agg.select("city", "n", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"))
 
 
 def late_arrival_report(posts: DataFrame, late_ms: int = MS_PER_HOUR) -> DataFrame:
     """Per city and day of creation: posts, posts delivered over an hour late, worst lag."""
-    created = _CREATED
+    created = _created()
     lag_us = F.unix_micros(F.col("origin.msg_ts")) - created * 1000
     lag_s = (lag_us - F.pmod(lag_us, F.lit(1_000_000))) / F.lit(1_000_000)
     dated = posts.where(created != 0).select(
@@ -155,7 +160,7 @@ def top_emoji_by_city(histogram: DataFrame, k: int = 5) -> DataFrame:
 
 
 def emoji_usage_by_city_day(posts: DataFrame, scorer: Dictionaries) -> DataFrame:
-    dated = posts.where(_CREATED != 0).withColumn("day", utc_day(_CREATED))
+    dated = posts.where(_created() != 0).withColumn("day", utc_day(_created()))
     hist = dated.select("city", "day", F.inline(emoji_counts(scorer.emoji_list(F.col("tweet.text")))))
     return hist.groupBy("city", "day", "emoji").agg(
         F.count(F.lit(1)).alias("posts"), F.sum("n").cast("bigint").alias("occurrences")
@@ -171,7 +176,7 @@ def lexicon_coverage(posts: DataFrame, scorer: Dictionaries) -> DataFrame:
     tokens = F.filter(F.split(F.col("feeling.text"), " "), lambda t: t != F.lit(""))
     counted = posts.select(
         "city",
-        _LEVEL.alias("level"),
+        _level().alias("level"),
         F.size(tokens).alias("tokens"),
         F.size(F.filter(tokens, scorer.in_lexicon)).alias("matched"),
         F.size(F.filter(tokens, lambda t: scorer.token_weight(t) > 0)).alias("positive"),
