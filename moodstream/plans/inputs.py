@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodstream.operators.feeling import with_joined_level
 from moodstream.operators.ingest import ingest_posts
 from moodstream.schema import CITIES
 from moodstream.sources import dictionaries as D
@@ -36,5 +37,19 @@ class Inputs:
         return D.english(self.dictionaries)
 
     def stored_posts(self) -> DataFrame:
-        """Stored posts of the city topics, scored with the English dictionaries."""
-        return ingest_posts(self.messages(self.cities), self.english, self.cities)
+        """Stored posts of the city topics, scored with the English dictionaries.
+
+        A lexicon too large to compile into the plan is applied with a join instead.
+        """
+        try:
+            scorer = self.english
+        except D.DictionaryTooLarge:
+            return self.stored_posts_by_join()
+        return ingest_posts(self.messages(self.cities), scorer, self.cities)
+
+    def stored_posts_by_join(self, lang: str = "en") -> DataFrame:
+        """Stored posts whose level comes from joining decoded tokens to the lexicon table."""
+        lexicon = D.lexicon_table(self.table("lexicon_words"))
+        emoji_only = D.inline_dictionaries(lexicon.limit(0), D.emoji_table(self.table("emoji_notes")), [lang])
+        posts = ingest_posts(self.messages(self.cities), D.english(emoji_only), self.cities)
+        return with_joined_level(posts, ["city", "id"], lexicon.where(lexicon["lang"] == lang))

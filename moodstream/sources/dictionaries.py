@@ -18,6 +18,10 @@ from moodstream.functions.text import Dictionaries
 # Unicode emoji set are far below it; larger lexicons are scored with a join instead.
 MAX_INLINE_ENTRIES = 200_000
 
+# Emoji keys are single code points, so the emoji set is bounded by Unicode itself; it
+# becomes a regular-expression class and a keyword map in the plan.
+MAX_INLINE_EMOJI = 200_000
+
 KEYWORD_SEPARATOR = r" \| "
 
 
@@ -100,13 +104,14 @@ def emoji_from_xml(dictionary_xml: DataFrame) -> DataFrame:
 
 
 # -- bringing reduced dictionaries into the plan ------------------------------------------
-def _bounded_rows(df: DataFrame, what: str):
-    rows = df.limit(MAX_INLINE_ENTRIES + 1).collect()
-    if len(rows) > MAX_INLINE_ENTRIES:
-        raise ValueError(
-            f"{what} has more than {MAX_INLINE_ENTRIES} entries; score it with the join-based "
-            "operators in moodstream.operators.feeling instead"
-        )
+class DictionaryTooLarge(ValueError):
+    """A dictionary has more entries than may be compiled into a plan."""
+
+
+def _bounded_rows(df: DataFrame, what: str, limit: int, hint: str = ""):
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise DictionaryTooLarge(f"{what} has more than {limit} entries{hint}")
     return rows
 
 
@@ -116,11 +121,16 @@ def inline_dictionaries(lexicon: DataFrame, emoji: DataFrame, langs=None) -> dic
         lexicon = lexicon.where(F.col("lang").isin(*langs))
         emoji = emoji.where(F.col("lang").isin(*langs))
     words: dict = {}
-    for r in _bounded_rows(lexicon.select("lang", "word", "value"), "the lexicon"):
+    for r in _bounded_rows(
+        lexicon.select("lang", "word", "value"),
+        "the lexicon",
+        MAX_INLINE_ENTRIES,
+        "; score it with the join-based operators in moodstream.operators.feeling instead",
+    ):
         if r["value"] is not None and r["word"] is not None:
             words.setdefault(r["lang"], {})[r["word"]] = int(r["value"])
     emo: dict = {}
-    for r in _bounded_rows(emoji.select("lang", "emoji", "keywords"), "the emoji dictionary"):
+    for r in _bounded_rows(emoji.select("lang", "emoji", "keywords"), "the emoji dictionary", MAX_INLINE_EMOJI):
         if r["emoji"]:
             emo.setdefault(r["lang"], {})[r["emoji"]] = list(r["keywords"])
     return {lang: Dictionaries(lexicon=words.get(lang, {}), emoji=emo.get(lang, {})) for lang in set(words) | set(emo)}
