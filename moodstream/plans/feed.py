@@ -16,6 +16,42 @@ from moodstream.plans.outputs import RunOutputs
 
 _ROUTED = ["file_name", "line_no", "topic", "value"]
 
+# Reference SQL over the raw tables, a second statement of what the jobs below return.
+
+ROUTE_FEED_WEIGHTED_SQL = """
+SELECT file_name, line_no,
+       CASE WHEN draw < 20 THEN 'paris' WHEN draw < 60 THEN 'london' ELSE 'nyc' END AS topic,
+       value
+FROM (
+    SELECT *, CAST('0x' || substr(md5('42:' || value), 1, 8) AS UBIGINT) % 100 AS draw
+    FROM feed_lines
+) AS drawn
+"""
+
+PARSE_REGIONS_SQL = r"""
+WITH parts AS (
+    SELECT city, weight, string_split(bbox, ',') AS p FROM region_boxes
+), numbers AS (
+    SELECT city, weight,
+           regexp_replace(p[1], '^\s+|\s+$', '', 'g') AS a,
+           regexp_replace(p[2], '^\s+|\s+$', '', 'g') AS b,
+           regexp_replace(p[3], '^\s+|\s+$', '', 'g') AS c,
+           regexp_replace(p[4], '^\s+|\s+$', '', 'g') AS d
+    FROM parts WHERE len(p) = 4
+), boxes AS (
+    SELECT city, weight, CAST(a AS DOUBLE) AS lon1, CAST(b AS DOUBLE) AS lat1,
+           CAST(c AS DOUBLE) AS lon2, CAST(d AS DOUBLE) AS lat2
+    FROM numbers
+    WHERE regexp_full_match(a, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+      AND regexp_full_match(b, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+      AND regexp_full_match(c, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+      AND regexp_full_match(d, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+)
+SELECT city, least(lon1, lon2) AS west, least(lat1, lat2) AS south,
+       greatest(lon1, lon2) AS east, greatest(lat1, lat2) AS north, CAST(weight AS INTEGER) AS weight
+FROM boxes
+"""
+
 
 def route_feed_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing line routed by the seeded 20/40/40 draw, written to per-topic folders."""

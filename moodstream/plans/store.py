@@ -20,6 +20,53 @@ RANGE_START = 2030000000000000000
 RANGE_STOP = 2031000000000000000
 
 
+# Reference SQL (standard SQL with window functions) over the raw tables, as a second
+# statement of what the jobs below return.
+
+LATEST_CELLS_SQL = """
+SELECT city, row_key, family, qualifier, version, value
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY city, row_key, family, qualifier ORDER BY version DESC) AS rn
+    FROM store_cells
+) AS ranked
+WHERE rn = 1
+"""
+
+DELETE_STORE_ROWS_SQL = """
+SELECT c.city, c.row_key, c.family, c.qualifier, c.version, c.value
+FROM store_cells AS c
+WHERE NOT EXISTS (
+    SELECT 1 FROM store_edits AS e
+    WHERE e.op = 'deleteall' AND e.city = c.city AND e.row_key = c.row_key)
+"""
+
+APPLY_CELL_PUTS_SQL = """
+WITH candidates AS (
+    SELECT city, row_key, family, qualifier, version, value, 0 AS from_put, NULL AS edit_id
+    FROM store_cells
+    UNION ALL
+    SELECT city, row_key, family, qualifier, version, value, 1 AS from_put, edit_id
+    FROM store_edits WHERE op = 'put'
+)
+SELECT city, row_key, family, qualifier, version, value
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY city, row_key, family, qualifier
+        ORDER BY version DESC, from_put DESC, edit_id DESC NULLS LAST) AS rn
+    FROM candidates
+) AS ranked
+WHERE rn = 1
+"""
+
+KEY_RANGE_SCAN_SQL = f"""
+SELECT row_key, qualifier, version, value
+FROM ({LATEST_CELLS_SQL}) AS latest
+WHERE city = '{RANGE_CITY}' AND family = 'feeling'
+  AND row_key >= unhex('{RANGE_START:016x}') AND row_key < unhex('{RANGE_STOP:016x}')
+"""
+
+
 def _cells(spark, data_dir) -> DataFrame:
     return Inputs(spark, data_dir).table("store_cells")
 
