@@ -160,6 +160,35 @@ def stored_posts(latest: DataFrame, scorer: Dictionaries) -> DataFrame:
     )
 
 
+def latest_levels(messages: DataFrame, scorer: Dictionaries, cities=CITIES) -> DataFrame:
+    """(city, id, version, created_at, level) of the stored posts, without the full rows.
+
+    The same winners as :func:`ingest_posts`, but each post message is reduced to its
+    creation time and mood level before the key reduction, so the shuffle carries a few
+    numbers per message instead of the whole payload.  Scoring the few deliveries that
+    lose costs less than moving every payload across the network.
+    """
+    v = F.col("v")
+    scored = post_messages(messages, cities).select(
+        "topic",
+        "id",
+        "kafka_partition",
+        "offset",
+        created_ms(J.stored_text(v, "$.created_at")).alias("created_at"),
+        scorer.level(scorer.decode(J.stored_text(v, "$.text"))).alias("level"),
+    )
+    kept = scored.groupBy("topic", "id").agg(
+        F.max_by(F.struct("offset", "created_at", "level"), F.struct("offset", "kafka_partition")).alias("m")
+    )
+    return kept.select(
+        F.col("topic").alias("city"),
+        "id",
+        F.col("m.offset").alias("version"),
+        F.col("m.created_at").alias("created_at"),
+        F.col("m.level").alias("level"),
+    )
+
+
 def ingest_posts(messages: DataFrame, scorer: Dictionaries, cities=CITIES) -> DataFrame:
     """The stored posts of routed messages: one scored row per (city, id)."""
     return stored_posts(latest_posts(post_messages(messages, cities)), scorer)

@@ -121,15 +121,17 @@ def geo_filter(feed: DataFrame, regions: DataFrame) -> DataFrame:
     return located.join(hits.select("file_name", "line_no").distinct(), ["file_name", "line_no"], "left_semi").drop("point")
 
 
-def locate_points(df: DataFrame, point: Column, regions: DataFrame, out: str) -> DataFrame:
-    """Adds ``out``: the least-named city whose box holds ``point`` (NULL when none does)."""
+def locate_points(df: DataFrame, point: Column, regions: DataFrame, out: str, keys: list) -> DataFrame:
+    """Adds ``out``: the least-named city whose box holds ``point`` (NULL when none does).
+
+    ``keys`` name one row of ``df``; the grid join's matches are joined back on them.
+    """
     boxes = collect_boxes(regions)
     if boxes is not None:
         return df.withColumn(out, locate(point, boxes))
-    keyed = df.withColumn("_row", F.monotonically_increasing_id()).withColumn("point", point)
-    hits = match_boxes_by_grid(keyed.where(F.col("point").isNotNull()), regions)
-    best = hits.groupBy("_row").agg(F.min("box_city").alias(out))
-    return keyed.join(best, "_row", "left").drop("_row", "point")
+    hits = match_boxes_by_grid(df.select(*keys, point.alias("point")).where(F.col("point").isNotNull()), regions)
+    best = hits.groupBy(*keys).agg(F.min("box_city").alias(out))
+    return df.join(best, keys, "left")
 
 
 def route_by_location(feed: DataFrame, regions: DataFrame) -> DataFrame:
@@ -138,7 +140,8 @@ def route_by_location(feed: DataFrame, regions: DataFrame) -> DataFrame:
     Lines without a point, or outside every candidate box, are dropped.
     """
     located = with_point(feed)
-    routed = locate_points(located, F.col("point"), regions.where(F.col("weight") > 0), "topic")
+    routed = locate_points(located, F.col("point"), regions.where(F.col("weight") > 0), "topic",
+                           ["file_name", "line_no"])
     return routed.where(F.col("topic").isNotNull()).drop("point")
 
 

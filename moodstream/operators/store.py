@@ -109,7 +109,8 @@ def city_table_demo(spark: SparkSession, posts: DataFrame, cities, outputs) -> D
 def routing_agreement(posts: DataFrame, regions: DataFrame) -> DataFrame:
     """Per (stored city, located city): posts, where located is the city whose positive-weight
     box holds the kept message's point, ``none`` outside them, ``no_point`` without one."""
-    located = RT.locate_points(posts, F.col("origin.point"), regions.where(F.col("weight") > 0), "located_city")
+    located = RT.locate_points(posts, F.col("origin.point"), regions.where(F.col("weight") > 0), "located_city",
+                               ["city", "id"])
     label = (
         F.when(F.col("origin.point").isNull(), F.lit("no_point"))
         .when(F.col("located_city").isNull(), F.lit("none"))

@@ -25,6 +25,11 @@ def stored_bucketed(stored: DataFrame, width_ms: int = FIVE_MINUTES_MS) -> DataF
     return bucketed(stored, F.col("tweet.created_at"), F.col("feeling.level"), width_ms)
 
 
+def level_bucketed(levels: DataFrame, width_ms: int = FIVE_MINUTES_MS) -> DataFrame:
+    """(bucket, city, level) rows from (city, created_at, level) stored levels."""
+    return bucketed(levels, F.col("created_at"), F.col("level"), width_ms)
+
+
 def mood_by_bucket(rows: DataFrame) -> DataFrame:
     """(bucket, city, level, posts): level sums and post counts per window and city."""
     return rows.groupBy("bucket", "city").agg(

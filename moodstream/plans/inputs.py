@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodstream.operators.feeling import with_joined_level
-from moodstream.operators.ingest import ingest_posts
+from moodstream.operators.ingest import ingest_posts, latest_levels
 from moodstream.schema import CITIES
 from moodstream.sources import dictionaries as D
 from moodstream.sources.tables import read_table, topic_messages
@@ -47,6 +48,27 @@ class Inputs:
             return self.stored_posts_by_join()
         return ingest_posts(self.messages(self.cities), scorer, self.cities)
 
+    def stored_levels(self) -> DataFrame:
+        """(city, id, version, created_at, level) of the stored posts, for mood over time."""
+        try:
+            scorer = self.english
+        except D.DictionaryTooLarge:
+            posts = self.stored_posts_by_join()
+            return posts.select(
+                "city", "id", "version", posts["tweet.created_at"].alias("created_at"), posts["feeling.level"].alias("level")
+            )
+        return latest_levels(self.messages(self.cities), scorer, self.cities)
+
+    def stored_levels_as_posts(self) -> DataFrame:
+        """The stored levels shaped like stored posts (city, id, tweet.created_at, feeling.level)."""
+        levels = self.stored_levels()
+        return levels.select(
+            "city",
+            "id",
+            F.struct("created_at").alias("tweet"),
+            F.struct("level").alias("feeling"),
+        )
+
     def stored_posts_by_join(self, lang: str = "en") -> DataFrame:
         """Stored posts whose level comes from joining decoded tokens to the lexicon table."""
         lexicon = D.lexicon_table(self.table("lexicon_words"))

@@ -28,13 +28,13 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mood_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total mood per city in each five-minute window, one column per city."""
     inp = Inputs(spark, data_dir)
-    return TL.mood_timeline(TL.stored_bucketed(inp.stored_posts()), inp.cities)
+    return TL.mood_timeline(TL.level_bucketed(inp.stored_levels()), inp.cities)
 
 
 def mood_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mood per city and five-minute window in long form, with the posts behind each sum."""
     inp = Inputs(spark, data_dir)
-    return TL.mood_by_bucket(TL.stored_bucketed(inp.stored_posts()))
+    return TL.mood_by_bucket(TL.level_bucketed(inp.stored_levels()))
 
 
 def analyze_feeling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +99,11 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_city_mood(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_city_mood(Inputs(spark, data_dir).stored_posts())
+    return R.daily_city_mood(Inputs(spark, data_dir).stored_levels_as_posts())
 
 
 def hourly_mood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.hourly_mood_profile(Inputs(spark, data_dir).stored_posts())
+    return R.hourly_mood_profile(Inputs(spark, data_dir).stored_levels_as_posts())
 
 
 def mood_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def approx_distinct_authors_daily(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.approx_level_quantiles(Inputs(spark, data_dir).stored_posts())
+    return R.approx_level_quantiles(Inputs(spark, data_dir).stored_levels_as_posts())
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def cross_city_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def timeline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline as tab-separated lines with a header, also written as one text file."""
     inp = Inputs(spark, data_dir)
-    timeline = TL.mood_timeline(TL.stored_bucketed(inp.stored_posts()), inp.cities)
+    timeline = TL.mood_timeline(TL.level_bucketed(inp.stored_levels()), inp.cities)
     out = RunOutputs(spark, "timeline_report")
     lines = out.parquet(TL.report_lines(timeline, inp.cities), "lines")
     # One file, as the report is read by people; it has one line per five-minute window.
