@@ -47,3 +47,10 @@ def test_job_matches_sql(spark, small_dir, odd_dir, which, name):
     assert [d[0] for d in res.description] == cols
     want = sorted((tuple(_norm(v) for v in r) for r in res.fetchall()), key=repr)
     assert got == want
+
+
+def test_key_range_scan_on_a_size_with_rows_in_range(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    got = sorted((tuple(_norm(v) for v in r) for r in PS.key_range_scan(spark, data_dir).collect()), key=repr)
+    want = sorted((tuple(_norm(v) for v in r) for r in _duck(data_dir).execute(PS.KEY_RANGE_SCAN_SQL).fetchall()), key=repr)
+    assert got and got == want
