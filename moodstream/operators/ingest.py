@@ -80,9 +80,9 @@ def _coerced_long(text: Column) -> Column:
     return F.coalesce(J.long_text(text), F.lit(0).cast("bigint"))
 
 
-def user_struct(v: Column) -> Column:
+def user_struct(v: Column, fields=USER_FIELDS) -> Column:
     cols = []
-    for f in USER_FIELDS:
+    for f in fields:
         text = J.stored_text(v, f"$.user.{f}")
         if f == "created_at":
             col = created_ms(text)
@@ -94,9 +94,9 @@ def user_struct(v: Column) -> Column:
     return F.struct(*cols)
 
 
-def tweet_struct(v: Column, post_id: Column) -> Column:
+def tweet_struct(v: Column, post_id: Column, fields=TWEET_FIELDS) -> Column:
     cols = []
-    for f in TWEET_FIELDS:
+    for f in fields:
         if f == "id":
             col = post_id
         elif f == "created_at":
@@ -160,6 +160,44 @@ def stored_posts(latest: DataFrame, scorer: Dictionaries) -> DataFrame:
     )
 
 
+def latest_projection(messages: DataFrame, scorer: Dictionaries, cities=CITIES, tweet=(), user=(),
+                      feeling=(), origin=()) -> DataFrame:
+    """Stored posts holding only the named fields, shaped like :func:`ingest_posts`.
+
+    Columns: city, id, version, then ``tweet``, ``user``, ``feeling`` and ``origin`` structs
+    with the named fields of each (a struct is left out when no field of it is named).  The
+    winners are those of :func:`ingest_posts`, but the fields are computed for every post
+    message before the key reduction, so the shuffle carries them instead of the payload.
+    """
+    v = F.col("v")
+    parts = {}
+    if tweet:
+        parts["tweet"] = tweet_struct(v, F.col("id"), tweet)
+    if user:
+        parts["user"] = user_struct(v, user)
+    if feeling:
+        score = scorer.feeling(J.stored_text(v, "$.text"))
+        parts["feeling"] = F.struct(*[score[f].alias(f) for f in feeling])
+    if origin:
+        known = {
+            "kafka_partition": F.col("kafka_partition"),
+            "offset": F.col("offset"),
+            "msg_ts": F.col("msg_ts"),
+            "lang": declared_lang(v),
+            "point": J.point(v),
+        }
+        parts["origin"] = F.struct(*[known[f].alias(f) for f in origin])
+    projected = post_messages(messages, cities).select(
+        "topic", "id", "kafka_partition", "offset", *[c.alias(n) for n, c in parts.items()]
+    )
+    kept = projected.groupBy("topic", "id").agg(
+        F.max_by(F.struct("offset", *parts), F.struct("offset", "kafka_partition")).alias("m")
+    )
+    return kept.select(
+        F.col("topic").alias("city"), "id", F.col("m.offset").alias("version"), *[F.col(f"m.{n}").alias(n) for n in parts]
+    )
+
+
 def latest_levels(messages: DataFrame, scorer: Dictionaries, cities=CITIES) -> DataFrame:
     """(city, id, version, created_at, level) of the stored posts, without the full rows.
 

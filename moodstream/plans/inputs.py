@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.operators.feeling import with_joined_level
-from moodstream.operators.ingest import ingest_posts, latest_levels
+from moodstream.operators.ingest import ingest_posts, latest_levels, latest_projection
 from moodstream.schema import CITIES
 from moodstream.sources import dictionaries as D
 from moodstream.sources.tables import read_table, topic_messages
@@ -59,6 +59,19 @@ class Inputs:
             )
         return latest_levels(self.messages(self.cities), scorer, self.cities)
 
+    def stored_fields(self, tweet=(), user=(), feeling=(), origin=()) -> DataFrame:
+        """Stored posts with only the named fields of each struct (see ``latest_projection``)."""
+        try:
+            scorer = self.english
+        except D.DictionaryTooLarge:
+            posts = self.stored_posts_by_join()
+            wanted = {"tweet": tweet, "user": user, "feeling": feeling, "origin": origin}
+            return posts.select(
+                "city", "id", "version",
+                *[F.struct(*[posts[f"{n}.{f}"].alias(f) for f in fs]).alias(n) for n, fs in wanted.items() if fs],
+            )
+        return latest_projection(self.messages(self.cities), scorer, self.cities, tweet, user, feeling, origin)
+
     def stored_levels_as_posts(self) -> DataFrame:
         """The stored levels shaped like stored posts (city, id, tweet.created_at, feeling.level)."""
         levels = self.stored_levels()

@@ -18,6 +18,7 @@ from moodstream.operators import timeline as TL
 from moodstream.operators.ingest import feeling_for_language, language_used
 from moodstream.plans.inputs import Inputs
 from moodstream.plans.outputs import RunOutputs
+from moodstream.schema import FEELING_FIELDS
 
 
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def mood_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_feeling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English mood score of each stored post."""
-    posts = Inputs(spark, data_dir).stored_posts()
+    posts = Inputs(spark, data_dir).stored_fields(feeling=FEELING_FIELDS)
     return posts.select("city", "id", "feeling.*")
 
 
@@ -70,32 +71,32 @@ def mood_timeline_by_post_language(spark: SparkSession, data_dir: str) -> DataFr
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored post's text as lower-case letters and digits separated by single spaces."""
-    posts = Inputs(spark, data_dir).stored_posts()
+    posts = Inputs(spark, data_dir).stored_fields(tweet=("text",))
     return posts.select("city", "id", normalize(F.col("tweet.text")).alias("normalized"))
 
 
 def emoji_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each dictionary emoji in each stored post."""
     inp = Inputs(spark, data_dir)
-    return R.emoji_histogram(inp.stored_posts(), inp.english)
+    return R.emoji_histogram(inp.stored_fields(tweet=("text",)), inp.english)
 
 
 def top_emoji_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most used dictionary emoji per city."""
     inp = Inputs(spark, data_dir)
-    return R.top_emoji_by_city(R.emoji_histogram(inp.stored_posts(), inp.english))
+    return R.top_emoji_by_city(R.emoji_histogram(inp.stored_fields(tweet=("text",)), inp.english))
 
 
 def emoji_usage_by_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily use of each dictionary emoji per city."""
     inp = Inputs(spark, data_dir)
-    return R.emoji_usage_by_city_day(inp.stored_posts(), inp.english)
+    return R.emoji_usage_by_city_day(inp.stored_fields(tweet=("text", "created_at")), inp.english)
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many decoded tokens per city the English lexicon knows."""
     inp = Inputs(spark, data_dir)
-    return R.lexicon_coverage(inp.stored_posts(), inp.english)
+    return R.lexicon_coverage(inp.stored_fields(feeling=("level", "text")), inp.english)
 
 
 def daily_city_mood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +108,12 @@ def hourly_mood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mood_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.mood_by_language(Inputs(spark, data_dir).stored_posts())
+    return R.mood_by_language(Inputs(spark, data_dir).stored_fields(feeling=("level",), origin=("lang",)))
 
 
 def author_activity_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.author_activity_top(Inputs(spark, data_dir).stored_posts())
+    posts = Inputs(spark, data_dir).stored_fields(user=("id", "screen_name"), feeling=("level",))
+    return R.author_activity_top(posts)
 
 
 def mood_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,8 @@ def mood_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_authors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.approx_distinct_authors_daily(Inputs(spark, data_dir).stored_posts())
+    posts = Inputs(spark, data_dir).stored_fields(tweet=("created_at",), user=("id",))
+    return R.approx_distinct_authors_daily(posts)
 
 
 def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,11 +130,12 @@ def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.late_arrival_report(Inputs(spark, data_dir).stored_posts())
+    posts = Inputs(spark, data_dir).stored_fields(tweet=("created_at",), origin=("msg_ts",))
+    return R.late_arrival_report(posts)
 
 
 def cross_city_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.cross_city_posts(Inputs(spark, data_dir).stored_posts())
+    return R.cross_city_posts(Inputs(spark, data_dir).stored_fields(tweet=("text",)))
 
 
 def timeline_report(spark: SparkSession, data_dir: str) -> DataFrame:

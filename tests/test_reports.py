@@ -156,3 +156,33 @@ def test_global_row_number_is_a_dense_sequence(spark):
     df = spark.range(5_000).select((F.col("id") * 37 % 5_000).alias("k"))
     rows = global_row_number(df, ["k"], "n", partitions=7).collect()
     assert sorted((r["n"], r["k"]) for r in rows) == [(i + 1, i) for i in range(5_000)]
+
+
+def _same(a, b):
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert a.columns == b.columns
+    assert rows(a) == rows(b)
+
+
+def test_projected_jobs_equal_reports_over_full_rows(spark, case):
+    from moodstream.functions.text import normalize
+    from moodstream.operators import reports as R
+    from moodstream.plans.inputs import Inputs
+
+    data_dir, _ = case
+    inp = Inputs(spark, data_dir)
+    full = inp.stored_posts()
+    en = inp.english
+    _same(PP.analyze_feeling(spark, data_dir), full.select("city", "id", "feeling.*"))
+    _same(PP.normalize_text(spark, data_dir), full.select("city", "id", normalize(F.col("tweet.text")).alias("normalized")))
+    _same(PP.emoji_histogram(spark, data_dir), R.emoji_histogram(full, en))
+    _same(PP.emoji_usage_by_city_day(spark, data_dir), R.emoji_usage_by_city_day(full, en))
+    _same(PP.lexicon_coverage(spark, data_dir), R.lexicon_coverage(full, en))
+    _same(PP.mood_by_language(spark, data_dir), R.mood_by_language(full))
+    _same(PP.approx_distinct_authors_daily(spark, data_dir), R.approx_distinct_authors_daily(full))
+    _same(PP.late_arrival_report(spark, data_dir), R.late_arrival_report(full))
+    _same(PP.cross_city_posts(spark, data_dir), R.cross_city_posts(full))
+    _same(PP.hourly_mood_profile(spark, data_dir), R.hourly_mood_profile(full))
+    _same(PP.approx_level_quantiles(spark, data_dir), R.approx_level_quantiles(full))
