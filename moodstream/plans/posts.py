@@ -171,4 +171,4 @@ def routing_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored city, where the posts' points actually lie."""
     inp = Inputs(spark, data_dir)
     regions = RT.parse_regions(inp.table("region_boxes"))
-    return S.routing_agreement(inp.stored_posts(), regions)
+    return S.routing_agreement(inp.stored_fields(origin=("point",)), regions)

@@ -186,3 +186,14 @@ def test_projected_jobs_equal_reports_over_full_rows(spark, case):
     _same(PP.cross_city_posts(spark, data_dir), R.cross_city_posts(full))
     _same(PP.hourly_mood_profile(spark, data_dir), R.hourly_mood_profile(full))
     _same(PP.approx_level_quantiles(spark, data_dir), R.approx_level_quantiles(full))
+
+
+def test_routing_agreement_equals_report_over_full_rows(spark, case):
+    from moodstream.operators import routing as RT
+    from moodstream.operators import store as S
+    from moodstream.plans.inputs import Inputs
+
+    data_dir, _ = case
+    inp = Inputs(spark, data_dir)
+    regions = RT.parse_regions(inp.table("region_boxes"))
+    _same(PP.routing_agreement(spark, data_dir), S.routing_agreement(inp.stored_posts(), regions))
