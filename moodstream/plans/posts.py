@@ -44,10 +44,11 @@ def analyze_feeling(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select("city", "id", "feeling.*")
 
 
-def posts_with_language_scores(inp: Inputs) -> DataFrame:
-    """Stored posts re-scored with the dictionaries of their declared language."""
+def posts_with_language_scores(inp: Inputs, posts: DataFrame | None = None) -> DataFrame:
+    """Stored posts (text, creation time and declared language) scored in their own language."""
     dicts = inp.dictionaries
-    posts = inp.stored_posts()
+    if posts is None:
+        posts = inp.stored_fields(tweet=("text", "created_at"), origin=("lang",))
     lang_used = language_used(F.col("origin.lang"), dicts)
     return posts.withColumn("lang_used", lang_used).withColumn(
         "lang_feeling", feeling_for_language(F.col("tweet.text"), F.col("lang_used"), dicts)

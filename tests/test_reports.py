@@ -197,3 +197,36 @@ def test_routing_agreement_equals_report_over_full_rows(spark, case):
     inp = Inputs(spark, data_dir)
     regions = RT.parse_regions(inp.table("region_boxes"))
     _same(PP.routing_agreement(spark, data_dir), S.routing_agreement(inp.stored_posts(), regions))
+
+
+def test_language_scores_equal_scores_over_full_rows(spark, case):
+    from moodstream.plans.inputs import Inputs
+
+    data_dir, _ = case
+    inp = Inputs(spark, data_dir)
+    full = PP.posts_with_language_scores(inp, inp.stored_posts())
+    _same(
+        PP.feeling_by_post_language(spark, data_dir),
+        full.select("city", "id", "lang_used", F.col("lang_feeling.level").alias("level"),
+                    F.col("lang_feeling.text").alias("text")),
+    )
+
+
+def test_feeling_by_post_language_matches_brute_force(spark, case):
+    import json
+
+    data_dir, _ = case
+    dicts = {lang: brute.dictionaries(data_dir, lang) for lang in ("en", "fr")}
+    msgs = pd.read_parquet(f"{data_dir}/topic_messages.parquet")
+    kept = {(r["city"], r["id"]): r["version"] for r in PP.ingest_posts(spark, data_dir).select("city", "id", "version").collect()}
+    values = {(t, o): v for t, o, v in zip(msgs["topic"], msgs["offset"], msgs["value"])}
+    want = set()
+    for (city, pid), offset in kept.items():
+        post = json.loads(values[(city, offset)])
+        lang = post.get("lang")
+        used = lang if lang in ("en", "fr") else "en"
+        text = post["text"]
+        text = "null" if text is None else text if isinstance(text, str) else json.dumps(text, separators=(",", ":"))
+        scored = brute.feeling(text, *dicts[used])
+        want.add((city, pid, used, scored["level"], scored["text"]))
+    assert {tuple(r) for r in PP.feeling_by_post_language(spark, data_dir).collect()} == want
