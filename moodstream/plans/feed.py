@@ -16,7 +16,7 @@ from moodstream.plans.outputs import RunOutputs
 
 _ROUTED = ["file_name", "line_no", "topic", "value"]
 
-# Reference SQL over the raw tables, a second statement of what the jobs below return.
+# Plain SQL over the raw tables, a second statement of what the jobs below return.
 
 ROUTE_FEED_WEIGHTED_SQL = """
 SELECT file_name, line_no,

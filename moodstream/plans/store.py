@@ -20,7 +20,7 @@ RANGE_START = 2030000000000000000
 RANGE_STOP = 2031000000000000000
 
 
-# Reference SQL (standard SQL with window functions) over the raw tables, as a second
+# Plain SQL (with window functions) over the raw tables, as a second
 # statement of what the jobs below return.
 
 LATEST_CELLS_SQL = """
