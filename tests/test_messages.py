@@ -117,3 +117,24 @@ def test_hand_made_messages(spark):
     stored = {(r["city"], r["id"]): (r["version"], r["tweet"]["text"])
               for r in I.ingest_posts(df, I.Dictionaries()).collect()}
     assert stored == {("paris", 7): (2, "good again"), ("paris", 9): (10, "null"), ("london", 7): (1, "elsewhere")}
+
+
+def test_delivery_repeat_report_hand_made(spark):
+    from moodstream.operators import triage as TR
+
+    # Made-up messages: an exported copy, a re-send at a later offset, an edit, null payloads.
+    rows = [
+        ("paris", 0, 1, '{"id": 1, "text": "a"}'),
+        ("paris", 0, 1, '{"id": 1, "text": "a"}'),
+        ("paris", 0, 2, '{"id": 1, "text": "a"}'),
+        ("paris", 0, 3, '{"id": 1, "text": "edited"}'),
+        ("paris", 1, 4, '{"id": 1, "text": "a"}'),
+        ("paris", 0, 5, None),
+        ("paris", 0, 6, None),
+        ("london", 0, 1, '{"id": 2, "text": "b"}'),
+    ]
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, offset bigint, value string").withColumn(
+        "msg_ts", F.timestamp_seconds(F.lit(1772323200) + F.col("offset"))
+    )
+    got = {r["topic"]: tuple(r)[1:] for r in TR.delivery_repeat_report(df).collect()}
+    assert got == {"paris": (7, 6, 1, 1, 1), "london": (1, 1, 0, 0, 1)}
