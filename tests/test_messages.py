@@ -138,3 +138,43 @@ def test_delivery_repeat_report_hand_made(spark):
     )
     got = {r["topic"]: tuple(r)[1:] for r in TR.delivery_repeat_report(df).collect()}
     assert got == {"paris": (7, 6, 1, 1, 1), "london": (1, 1, 0, 0, 1)}
+
+
+def test_reject_summary_and_version_report(spark, data_dir):
+    msgs = _messages(data_dir)
+    summary: dict = {}
+    versions: dict = {}
+    for t, o, ts, v in zip(msgs["topic"], msgs["offset"], msgs["msg_ts"], msgs["value"]):
+        outcome, pid = classify(v)
+        key = (t, ts.date(), outcome)
+        summary[key] = summary.get(key, 0) + 1
+        if outcome == "post" and t in CITIES:
+            versions.setdefault((t, pid), []).append((o, v))
+    got = {tuple(r) for r in PM.reject_summary(spark, data_dir).collect()}
+    assert got == {(t, d, o, n) for (t, d, o), n in summary.items()}
+    want = set()
+    for (t, pid), carried in versions.items():
+        if len(carried) >= 2:
+            offsets = [o for o, _ in carried]
+            want.add((t, pid, len(carried), len({v for _, v in carried}), min(offsets), max(offsets)))
+    assert {tuple(r) for r in PM.post_version_report(spark, data_dir).collect()} == want
+
+
+def test_late_arrival_report(spark, data_dir):
+    import datetime as dt
+
+    msgs = _messages(data_dir)
+    ts_of = {(t, o): ts for t, o, ts in zip(msgs["topic"], msgs["offset"], msgs["msg_ts"])}
+    epoch = dt.datetime(1970, 1, 1)
+    per_day: dict = {}
+    for r in PP.ingest_posts(spark, data_dir).select("city", "version", "tweet.created_at").collect():
+        created = r["created_at"]
+        if created == 0:
+            continue
+        lag_us = ts_of[(r["city"], r["version"])].value // 1000 - created * 1000
+        day = (epoch + dt.timedelta(milliseconds=created)).date()
+        n, late, worst = per_day.get((r["city"], day), (0, 0, None))
+        lag_s = lag_us // 1_000_000
+        per_day[(r["city"], day)] = (n + 1, late + (lag_us > 3_600_000_000), lag_s if worst is None else max(worst, lag_s))
+    got = {tuple(r) for r in PP.late_arrival_report(spark, data_dir).collect()}
+    assert got == {(c, d, n, late, worst) for (c, d), (n, late, worst) in per_day.items()}
