@@ -131,3 +131,46 @@ def test_repair_store_is_rekey_then_retype(spark, data_dir):
     fixed["value"] = [_retype(q, v) for q, v in zip(fixed["qualifier"], fixed["value"])]
     got = PS.repair_store(spark, data_dir)
     assert _spark_rows(got, CELL + ["value"]) == _rows(fixed, CELL + ["value"])
+
+
+def _targets(latest: pd.DataFrame) -> dict:
+    ids = latest[(latest["family"] == "tweet") & (latest["qualifier"] == "id")]
+    out = {}
+    for city, key, value in zip(ids["city"], ids["row_key"], ids["value"]):
+        n = _as_long(value.decode("utf-8", errors="replace"))
+        if len(key) > 10 and n is not None:
+            out[(city, key)] = _long_bytes(n)
+    return out
+
+
+def test_repair_report(spark, data_dir):
+    cells = _cells(data_dir)
+    latest = _latest(cells)
+    targets = _targets(latest)
+    rekeyed = _rekey(latest)
+    changed = rekeyed[[_retype(q, v) != v for q, v in zip(rekeyed["qualifier"], rekeyed["value"])]]
+    want = set()
+    for city, g in cells.groupby("city"):
+        keys = set(g["row_key"])
+        moved = {k for (c, k) in targets if c == city}
+        skipped = {k for k in keys if len(k) > 10} - moved
+        retyped = set(changed[changed["city"] == city]["row_key"])
+        want.add((city, len(keys), len(moved), len(skipped), len(retyped)))
+    assert {tuple(r) for r in PS.repair_report(spark, data_dir).collect()} == want
+
+
+def test_store_integrity_report(spark, data_dir):
+    cells = _cells(data_dir)
+    latest = _latest(cells)
+    longs = latest[latest["qualifier"].isin(LONG_QUALIFIERS)]
+    want = set()
+    for city, g in cells.groupby("city"):
+        keys = set(g["row_key"])
+        lg = longs[longs["city"] == city]
+        text = [_as_long(v.decode("utf-8", errors="replace")) is not None for v in lg["value"]]
+        eight = [len(v) == 8 for v in lg["value"]]
+        stale = len(g) - len(latest[latest["city"] == city])
+        want.add((city, len(keys), sum(len(k) > 10 for k in keys), sum(len(k) == 8 for k in keys),
+                  sum(len(k) <= 10 and len(k) != 8 for k in keys), sum(text),
+                  sum(e and not t for t, e in zip(text, eight)), sum(not e and not t for t, e in zip(text, eight)), stale))
+    assert {tuple(r) for r in PS.store_integrity_report(spark, data_dir).collect()} == want
