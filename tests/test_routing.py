@@ -122,3 +122,37 @@ def test_grid_join_agrees_with_inline_boxes(spark, data_dir, monkeypatch):
     assert RT.collect_boxes(RT.parse_regions(spark.read.parquet(f"{data_dir}/region_boxes.parquet"))) is None
     assert {tuple(r) for r in PF.route_feed_by_location(spark, data_dir).collect()} == inline
     assert {tuple(r) for r in PF.geo_filter_feed(spark, data_dir).collect()} == inline_kept
+
+
+def test_compact_pretty_json(spark, data_dir):
+    files = pd.read_parquet(f"{data_dir}/pretty_posts.parquet")
+    got = {r["file_name"]: (r["ok"], r["value"]) for r in PF.compact_pretty_json(spark, data_dir).collect()}
+    assert set(got) == set(files["file_name"])
+    for name, body in zip(files["file_name"], files["body"]):
+        try:
+            parsed = json.loads(body)
+        except ValueError:
+            assert got[name] == (False, None), name
+            continue
+        ok, value = got[name]
+        assert ok and "\n" not in value and "\r" not in value
+        assert json.loads(value) == parsed
+
+
+def test_escape_score_job(spark, data_dir):
+    from moodstream.plans import messages as PM
+
+    from . import brute
+
+    msgs = pd.read_parquet(f"{data_dir}/topic_messages.parquet").drop_duplicates(["topic", "kafka_partition", "offset"])
+    want = set()
+    for t, p, o, v in zip(msgs["topic"], msgs["kafka_partition"], msgs["offset"], msgs["value"]):
+        if t not in ("paris", "london", "nyc") or v is None:
+            continue
+        try:
+            obj = json.loads(v)
+        except ValueError:
+            continue
+        if isinstance(obj, dict) and isinstance(obj.get("text"), str):
+            want.add((t, p, o, brute.escape_score(obj["text"])))
+    assert {tuple(r) for r in PM.escape_score(spark, data_dir).collect()} == want
