@@ -174,3 +174,31 @@ def test_store_integrity_report(spark, data_dir):
                   sum(len(k) <= 10 and len(k) != 8 for k in keys), sum(text),
                   sum(e and not t for t, e in zip(text, eight)), sum(not e and not t for t, e in zip(text, eight)), stale))
     assert {tuple(r) for r in PS.store_integrity_report(spark, data_dir).collect()} == want
+
+
+def test_key_lookup_and_reconcile(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from moodstream.plans import posts as PP
+
+    stored = {(r["city"], r["id"]): (r["text"], r["level"]) for r in PP.ingest_posts(spark, data_dir).select(
+        "city", "id", F.col("tweet.text").alias("text"), F.col("feeling.level").alias("level")).collect()}
+    requests = pd.read_parquet(f"{data_dir}/key_requests.parquet")
+    want = set()
+    for rid, city, pid in zip(requests["request_id"], requests["city"], requests["post_id"]):
+        hit = stored.get((city, pid))
+        want.add((rid, city, pid, hit is not None, hit[0] if hit else None, hit[1] if hit else None))
+    assert {tuple(r) for r in PP.key_lookup(spark, data_dir).collect()} == want
+
+    cells = _cells(data_dir)
+    store_ids: dict = {}
+    for city, key in zip(cells["city"], cells["row_key"]):
+        if len(key) == 8:
+            store_ids.setdefault(city, set()).add(int.from_bytes(key, "big", signed=True))
+    topic_ids: dict = {}
+    for city, pid in stored:
+        topic_ids.setdefault(city, set()).add(pid)
+    cities = set(store_ids) | set(topic_ids)
+    want = {(c, len(store_ids.get(c, set()) & topic_ids.get(c, set())), len(store_ids.get(c, set()) - topic_ids.get(c, set())),
+             len(topic_ids.get(c, set()) - store_ids.get(c, set()))) for c in cities}
+    assert {tuple(r) for r in PS.reconcile_store_with_topics(spark, data_dir).collect()} == want
