@@ -202,3 +202,26 @@ def test_key_lookup_and_reconcile(spark, data_dir):
     want = {(c, len(store_ids.get(c, set()) & topic_ids.get(c, set())), len(store_ids.get(c, set()) - topic_ids.get(c, set())),
              len(topic_ids.get(c, set()) - store_ids.get(c, set()))) for c in cities}
     assert {tuple(r) for r in PS.reconcile_store_with_topics(spark, data_dir).collect()} == want
+
+
+def test_rescore_store_texts(spark, data_dir):
+    from . import brute
+
+    lexicon, emoji = brute.dictionaries(data_dir)
+    latest = _latest(_cells(data_dir))
+    texts = latest[(latest["family"] == "tweet") & (latest["qualifier"] == "text")]
+    levels = latest[(latest["family"] == "feeling") & (latest["qualifier"] == "level")]
+    stored = {}
+    for c, k, v in zip(levels["city"], levels["row_key"], levels["value"]):
+        s = v.decode("utf-8", errors="replace")
+        n = int(s) if re.fullmatch(r"-?[0-9]+", s) and -(1 << 63) <= int(s) < (1 << 63) else None
+        stored[(c, k)] = n if n is not None else int.from_bytes(v, "big", signed=True) if len(v) == 8 else None
+    want = set()
+    for c, k, v in zip(texts["city"], texts["row_key"], texts["value"]):
+        new = brute.feeling(v.decode("utf-8", errors="replace"), lexicon, emoji)["level"]
+        old = stored.get((c, k))
+        if old is None or old != new:
+            want.add((c, k, old, new))
+    got = {(r["city"], bytes(r["row_key"]), r["stored_level"], r["new_level"])
+           for r in PS.rescore_store_texts(spark, data_dir).collect()}
+    assert got == want
