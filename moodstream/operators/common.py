@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from moodstream.session import cut_lineage
+
 
 def materialize(df: DataFrame, **columns: Column) -> DataFrame:
     """Adds expensive columns that are computed exactly once per row.
@@ -26,10 +28,17 @@ def global_row_number(df: DataFrame, order_by: list, name: str = "row_no", parti
     Rows are range-partitioned and sorted on the order columns, numbered within their
     partition, and shifted by the row counts of the partitions before them.  Only one
     count per partition (a table as small as the partition count) is broadcast.
+
+    Range bounds come from a sample of the input, and an input computed by a shuffle may
+    present its rows in another order each time it is evaluated.  The locally numbered rows
+    are therefore written once under the shared checkpoint folder, and both the counts and
+    the final numbers are taken from that one copy.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)))
+    numbered = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)))
+    local = cut_lineage(numbered, spark, "row_numbers", "numbered")
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before")

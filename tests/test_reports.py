@@ -230,3 +230,14 @@ def test_feeling_by_post_language_matches_brute_force(spark, case):
         scored = brute.feeling(text, *dicts[used])
         want.add((city, pid, used, scored["level"], scored["text"]))
     assert {tuple(r) for r in PP.feeling_by_post_language(spark, data_dir).collect()} == want
+
+
+def test_timeline_report_lines(spark, case):
+    data_dir, _ = case
+    timeline = sorted((tuple(r) for r in PP.mood_timeline(spark, data_dir).collect()), key=lambda r: r[0])
+    want = [(1, "Date\tparis\tlondon\tnyc")]
+    for i, (bucket, paris, london, nyc) in enumerate(timeline, start=2):
+        stamp = bucket.strftime("%a %b %d %H:%M:%S UTC %Y")
+        want.append((i, "\t".join([stamp, str(paris), str(london), str(nyc)])))
+    got = sorted(tuple(r) for r in PP.timeline_report(spark, data_dir).collect())
+    assert got == want
