@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,17 +24,19 @@ _codecs: dict[int, "ByteBpe"] = {}
 class ByteBpe:
     """Encodes texts of any length and decodes ids to the bytes they stand for."""
 
-    def __init__(self, rank_file: bytes):
+    def __init__(self, ranks: dict[bytes, int], special_tokens: dict[str, int]):
         import tiktoken
 
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) }
-        self._encoding = tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens)
 
     def encode(self, text: str | None) -> list[int]:
-        """Ids without special tokens; long texts go to the library in chunks cut at safe places."""
+        """Ids of a text (none for null); long texts go to the library in chunks cut at safe places.
+
+        Strings of special tokens become those tokens, if the vocabulary has any.
+        """
         ids: list[int] = []
         for chunk in split_chunks(text or "", _CHUNK_CHARS):
-            ids += self._encoding.encode_ordinary(chunk)
+            ids += self._encoding.encode(chunk, allowed_special="all")
         return ids
 
     def decode(self, ids: list[int]) -> bytes:
@@ -41,12 +44,31 @@ class ByteBpe:
         return self._encoding.decode_bytes(ids)
 
 
-def byte_bpe(rank_file: bytes) -> ByteBpe:
-    """One codec per Python worker and rank file."""
-    key = hash(rank_file)
+def _read_ranks(file: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file: a token in base64 and its rank on each line."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
+
+
+def _read_vocabulary(file: bytes) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ranks and special tokens of a byte-level BPE vocabulary in JSON.
+
+    There each byte is written as a printable character: itself, or for the others the next one from U+0100 on.
+    """
+    content = json.loads(file)
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [x for x in range(256) if x not in printable]
+    byte_of = {chr(x): x for x in printable} | {chr(0x100 + i): x for i, x in enumerate(others)}
+    special = {x["content"]: x["id"] for x in content["added_tokens"]}
+    vocabulary = content["model"]["vocab"].items()
+    return {bytes(byte_of[x] for x in token): rank for token, rank in vocabulary if token not in special}, special
+
+
+def byte_bpe(file: bytes) -> ByteBpe:
+    """One codec per Python worker and file, a rank file or a JSON vocabulary whose merges follow its ids."""
+    key = hash(file)
     if key not in _codecs:
         _codecs.clear()
-        _codecs[key] = ByteBpe(rank_file)
+        _codecs[key] = ByteBpe(*_read_vocabulary(file)) if file.lstrip().startswith(b"{") else ByteBpe(_read_ranks(file), {})
     return _codecs[key]
 
 

@@ -90,7 +90,7 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 400) -> LanguageF
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
-    sample = labelled.join(sizes, "lang").where(in_sample("doc_id", F.col("rows"), texts_per_language))
+    sample = labelled.join(F.broadcast(sizes), "lang").where(in_sample("doc_id", F.col("rows"), texts_per_language))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, "text"):

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrays import byte_slices
-from moodstream.llm.tokens import piece_encoder, shared_file
+from moodstream.llm.bpe import byte_bpe
+from moodstream.llm.tokens import shared_file
 from moodstream.session import cut_lineage
 
 
@@ -141,14 +142,13 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, end_id: int, capacity: i
     Only documents longer than ``capacity`` are cut; all their pieces but the first are full.
     """
     vocabulary = shared_file(docs.sparkSession, vocabulary_file)
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(vocabulary.value, ids=True)
+        codec = byte_bpe(vocabulary.value)
         for batch in byte_slices(batches, "text"):
             rows = []
-            for doc_id, parts in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
-                ids = b"".join([*parts, end])
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                ids = np.array([*codec.encode(text), end_id], "<u4").tobytes()
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 rows += [

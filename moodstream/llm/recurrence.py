@@ -1,10 +1,13 @@
 """Which hashes of a collection occur more than once, told to each owner that holds them.
 
-Owners (documents, or sets) hold many 64-bit hashes each, so a row per hash would cost far more
-than the hash.  Here a task sends one packed row per bucket of the hash space for some megabytes
-of text.  A hash met repeatedly within those megabytes is known to recur: its owners are told at
-once and only one entry goes on, so a passage that a third of all documents share costs each
-bucket one entry per batch, not one per document.
+Owners (documents, or sets) hold many 64-bit hashes each, so a row per hash, or per owner and
+part of the hash space, would cost far more than the hashes.  Here rows are packed: one per
+bucket for some megabytes of text.  Hashes meet in the bucket they belong to, and what was
+found returns in buckets of owners.
+
+A hash met repeatedly within those megabytes is known to recur: its owners are told at once and
+only one entry goes on.  So a passage that a third of all documents share costs its bucket one
+entry per batch, not one per document.
 """
 
 from __future__ import annotations
@@ -15,13 +18,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: owner and hashes: told already. owners, sizes, hashes: runs of hashes by owner. known: hashes that recur.
-ENTRIES = "bucket int, owner long, owners binary, sizes binary, hashes binary, known binary"
-_SCHEMA = pa.schema(
-    [("bucket", pa.int32()), ("owner", pa.int64()), *((x, pa.binary()) for x in ("owners", "sizes", "hashes", "known"))]
-)
+from moodstream.llm.arrays import mix
+
+#: A packed row: ``sizes`` hashes for each of ``owners``; ``counts`` is empty or has a number per hash.
+#: ``told`` rows hold hashes that are known to recur, in a bucket of owners.  ``known`` needs no owner.
+PACKED = "bucket int, told boolean, owners binary, sizes binary, hashes binary, counts binary, known binary"
+_BINARY = ["owners", "sizes", "hashes", "counts", "known"]
+_SCHEMA = pa.schema([("bucket", pa.int32()), ("told", pa.bool_()), *((x, pa.binary()) for x in _BINARY)])
+_NONE = np.zeros(0, np.uint64)
 
 
 def hash_buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -29,92 +34,107 @@ def hash_buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
-def _runs(owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs of equal owners start, and how long they are."""
-    starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]]) if len(owners) else np.zeros(0, np.int64)
-    return starts, np.diff(np.r_[starts, len(owners)])
+def owner_buckets(owners: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each owner."""
+    return hash_buckets(mix(mix(owners.astype(np.uint64) + np.uint64(1))), buckets)
+
+
+def _parts(of: np.ndarray, buckets: int) -> list[slice]:
+    """Where each bucket's entries lie, once they are ordered by bucket."""
+    ends = np.cumsum(np.bincount(of, minlength=buckets)).tolist()
+    return [slice(a, b) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+
+
+def pack(
+    of: np.ndarray, owners: np.ndarray, hashes: np.ndarray, buckets: int, counts: np.ndarray | None = None, told: bool = False, known: np.ndarray = _NONE
+) -> pa.RecordBatch:
+    """One row for each bucket that any entry is ``of``, or that any ``known`` hash belongs to."""
+    order = np.argsort(of, kind="stable")
+    owners, hashes = owners[order], hashes[order]
+    counts = None if counts is None else counts[order]
+    known_of = hash_buckets(known, buckets)
+    known = known[np.argsort(known_of, kind="stable")]
+    rows = []
+    for bucket, (part, more) in enumerate(zip(_parts(of, buckets), _parts(known_of, buckets), strict=True)):
+        if part.start == part.stop and more.start == more.stop:
+            continue
+        own = owners[part]
+        starts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]]) if len(own) else np.zeros(0, np.int64)
+        sizes = np.diff(np.r_[starts, len(own)]).astype("<u4")
+        numbers = b"" if counts is None else counts[part].astype("<u4").tobytes()
+        rows.append((bucket, told, own[starts].tobytes(), sizes.tobytes(), hashes[part].tobytes(), numbers, known[more].tobytes()))
+    columns = zip(*rows, strict=True) if rows else [[]] * len(_SCHEMA)
+    return pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(columns, _SCHEMA, strict=True)], schema=_SCHEMA)
+
+
+def unpack(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The owner of each hash, the hashes, their counts and the known hashes of packed rows."""
+    owners, sizes, hashes, counts, known = (b"".join(x for batch in batches for x in batch.column(name).to_pylist()) for name in _BINARY)
+    owner = np.repeat(np.frombuffer(owners, np.int64), np.frombuffer(sizes, "<u4"))
+    return owner, np.frombuffer(hashes, np.uint64), np.frombuffer(counts, "<u4"), np.frombuffer(known, np.uint64)
 
 
-def _occurrences(owners: np.ndarray, hashes: np.ndarray, known: np.ndarray, by_owner: bool) -> np.ndarray:
+def _recurs(owners: np.ndarray, hashes: np.ndarray, known: np.ndarray, by_owner: bool) -> np.ndarray:
     """True for each entry whose hash is known to recur, or stands at least twice.
 
     With ``by_owner``, entries of one owner count once."""
+    if not len(hashes):
+        return np.zeros(0, bool)
     order = np.lexsort((owners, hashes)) if by_owner else np.argsort(hashes, kind="stable")
     h, o = hashes[order], owners[order]
     new = np.r_[True, h[1:] != h[:-1]]
     group = np.cumsum(new) - 1
     counted = new | np.r_[True, o[1:] != o[:-1]] if by_owner else np.ones(len(h), bool)
-    recurs = np.bincount(group[counted]) > 1
+    several = np.bincount(group[counted]) > 1
     if len(known):
-        recurs |= np.isin(h[new], known)
+        several |= np.isin(h[new], known)
     found = np.zeros(len(h), bool)
-    found[order] = recurs[group]
+    found[order] = several[group]
     return found
 
 
-def _told(owners: np.ndarray, hashes: np.ndarray, bucket: int | None = None) -> pa.RecordBatch:
-    """A row per owner with its recurring hashes."""
-    order = np.argsort(owners, kind="stable")
-    owners, hashes = owners[order], hashes[order]
-    starts, sizes = _runs(owners)
-    offsets = pa.py_buffer((np.r_[starts, len(owners)] * 8).astype(np.int32))
-    packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(np.ascontiguousarray(hashes))])
-    if bucket is None:
-        return pa.RecordBatch.from_arrays([pa.array(owners[starts], pa.int64()), packed], ["owner", "hashes"])
-    none = pa.nulls(len(starts), pa.binary())
-    where = pa.array(np.full(len(starts), bucket, np.int32))
-    return pa.RecordBatch.from_arrays([where, pa.array(owners[starts], pa.int64()), none, none, packed, none], schema=_SCHEMA)
+def entries(owners: np.ndarray, hashes: np.ndarray, buckets: int, by_owner: bool) -> Iterator[pa.RecordBatch]:
+    """Packs one batch's hashes, with the owner of each, for ``recurring``."""
+    recurs = _recurs(owners, hashes, _NONE, by_owner)
+    yield pack(owner_buckets(owners[recurs], buckets), owners[recurs], hashes[recurs], buckets, told=True)
+    alone = hashes[~recurs]
+    yield pack(hash_buckets(alone, buckets), owners[~recurs], alone, buckets, known=np.unique(hashes[recurs]))
 
 
-def entries(owners: np.ndarray, hashes: np.ndarray, buckets: int, by_owner: bool) -> Iterator[pa.RecordBatch]:
-    """Packs one batch's hashes, with the owner of each, into rows of ``ENTRIES``."""
-    if not len(hashes):
-        return
-    recurs = _occurrences(owners, hashes, np.zeros(0, np.uint64), by_owner)
-    if recurs.any():
-        yield _told(owners[recurs], hashes[recurs], int(hashes[0] % np.uint64(buckets)))
-    known = np.unique(hashes[recurs])
-    known_bucket = hash_buckets(known, buckets)
-    known = known[np.argsort(known_bucket, kind="stable")]
-    known_ends = np.cumsum(np.bincount(known_bucket, minlength=buckets))
-    owners, hashes = owners[~recurs], hashes[~recurs]
-    bucket = hash_buckets(hashes, buckets)
-    order = np.argsort(bucket, kind="stable")
-    owners, hashes = owners[order], hashes[order]
-    ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-    rows = []
-    for b in range(buckets):
-        part = slice(ends[b - 1] if b else 0, ends[b])
-        mine = known[known_ends[b - 1] if b else 0 : known_ends[b]]
-        if part.start == part.stop and not len(mine):
-            continue
-        starts, sizes = _runs(owners[part])
-        rows.append((b, None, owners[part][starts].tobytes(), sizes.astype("<u4").tobytes(), hashes[part].tobytes(), mine.tobytes()))
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(x, t.type) for x, t in zip(zip(*rows, strict=True), _SCHEMA, strict=True)], schema=_SCHEMA)
+def by_owner_rows(packed: DataFrame, buckets: int) -> DataFrame:
+    """One row per owner from rows in buckets of owners: owner, hashes and counts, as packed arrays."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owners, hashes, counts, _ = unpack(list(batches))
+        order = np.argsort(owners, kind="stable")
+        owners, hashes, counts = owners[order], hashes[order], counts[order] if len(counts) else counts
+        starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]]) if len(owners) else np.zeros(0, np.int64)
+        limits = [*zip(starts.tolist(), [*starts[1:].tolist(), len(owners)], strict=False)]
+        for first in range(0, len(limits), 1000):
+            some = limits[first : first + 1000]
+            columns = [owners[[a for a, _ in some]], [hashes[a:b].tobytes() for a, b in some], [counts[a:b].tobytes() for a, b in some]]
+            kinds = (pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], ["owner", "hashes", "counts"])
+
+    return packed.repartitionById(buckets, packed.bucket).mapInArrow(gather, "owner long, hashes binary, counts binary")
 
 
 def recurring(packed: DataFrame, buckets: int, by_owner: bool) -> DataFrame:
-    """One row per owner, with all its hashes that recur: owner, hashes (packed arrays of 64-bit
-    hashes, in any order and with repeats).
+    """One row per owner, with all its hashes that recur: owner, hashes (a packed array, in any order, perhaps with repeats).
 
     ``packed`` holds rows made by ``entries`` with the same ``buckets`` and ``by_owner``.
     Owners without a recurring hash have no row.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, hashes, known = [], [], []
+        asked = []
         for batch in batches:
-            told = batch.column("owner").is_valid()
-            yield pa.RecordBatch.from_arrays([batch.column("owner").filter(told), batch.column("hashes").filter(told)], ["owner", "hashes"])
-            for row in batch.filter(pc.invert(told)).to_pylist():
-                owners.append(np.repeat(np.frombuffer(row["owners"], np.int64), np.frombuffer(row["sizes"], "<u4")))
-                hashes.append(np.frombuffer(row["hashes"], np.uint64))
-                known.append(np.frombuffer(row["known"], np.uint64))
-        if hashes and sum(map(len, hashes)):
-            owner, hashed = np.concatenate(owners), np.concatenate(hashes)
-            recurs = _occurrences(owner, hashed, np.concatenate(known), by_owner)
-            yield _told(owner[recurs], hashed[recurs])
-
-    told = packed.repartitionById(buckets, F.col("bucket")).mapInArrow(find, "owner long, hashes binary")
-    return told.groupBy("owner").agg(F.collect_list("hashes").alias("hashes"))
+            yield batch.filter(batch.column("told"))
+            asked.append(batch.filter(pc.invert(batch.column("told"))))
+        owners, hashes, _, known = unpack(asked)
+        asked.clear()
+        recurs = _recurs(owners, hashes, known, by_owner)
+        yield pack(owner_buckets(owners[recurs], buckets), owners[recurs], hashes[recurs], buckets, told=True)
+
+    met = packed.repartitionById(buckets, packed.bucket).mapInArrow(find, PACKED)
+    return by_owner_rows(met, buckets).select("owner", "hashes")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodstream.llm.arrays import Words, byte_slices, mix
 from moodstream.llm.blocks import compare_in_blocks
 from moodstream.llm.components import components
-from moodstream.llm.recurrence import ENTRIES, entries, hash_buckets, recurring
+from moodstream.llm.recurrence import PACKED, by_owner_rows, entries, hash_buckets, owner_buckets, pack, recurring, unpack
 from moodstream.llm.trie import similar_sets
 from moodstream.session import cut_lineage
 
@@ -57,9 +57,9 @@ def _set_table(docs: DataFrame, words: int) -> DataFrame:
 def _shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
     """For each distinct set the shingles that another set has too: owner (its key), hashes."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()  # copies within a task go on once; the rest meet in the bucket
-        for batch in byte_slices(batches, "text", 8 << 20):
+        for batch in byte_slices(batches, "text", 4 << 20):
             owners, hashes = [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 key = set_key(shingles) if len(shingles) else None
@@ -73,14 +73,10 @@ def _shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
             if hashes:
                 yield from entries(np.concatenate(owners), np.concatenate(hashes), buckets, by_owner=True)
 
-    return recurring(docs.select("text").mapInArrow(pack, ENTRIES), buckets, by_owner=True)
+    return recurring(docs.select("text").mapInArrow(send, PACKED), buckets, by_owner=True)
 
 
-def _unpack(packed: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(packed), np.uint64)
-
-
-def _rarest_first(sets: DataFrame, buckets: int, percent: int) -> DataFrame:
+def _rarest_shared(sets: DataFrame, buckets: int, percent: int) -> DataFrame:
     """Pairs (a, b) of sets that share one of their rarest elements, enough to connect all similar sets.
 
     With every set in one global order, rarest element first, two similar sets share an element
@@ -88,88 +84,44 @@ def _rarest_first(sets: DataFrame, buckets: int, percent: int) -> DataFrame:
     that order and are only counted.  Each set is paired with the smallest holder of each such
     element, not with all holders.
     """
-    split = F.col("bucket")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [np.frombuffer(x, np.uint64) for x in batch.column("shared").to_pylist()]
-            if not sets:
-                continue
-            hashes = np.concatenate(sets)
+            hashes = np.concatenate([np.zeros(0, np.uint64), *sets])
             owners = np.repeat(batch.column("node").to_numpy(), [len(x) for x in sets])
-            yield from _by_bucket(owners, hashes, buckets)
+            yield pack(hash_buckets(hashes, buckets), owners, hashes, buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, hashes = _gather(batches)
-        if len(hashes):
-            _, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-            order = np.argsort(owners, kind="stable")
-            owners, hashes, counts = owners[order], hashes[order], counts[codes][order]
-            starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
-            ends = np.r_[starts[1:], len(owners)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(owners[starts], pa.int64()),
-                    pa.array([hashes[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
-                    pa.array([counts[a:b].astype(np.int64).tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
-                ],
-                ["node", "hashes", "counts"],
-            )
+        owners, hashes, _, _ = unpack(list(batches))
+        _, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        yield pack(owner_buckets(owners, buckets), owners, hashes, buckets, counts[codes])
 
-    def first_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, hashes = [], []
+            owners, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for row in batch.to_pylist():
-                elements, counts = _unpack(row["hashes"]), _unpack(row["counts"])
-                needed = -(-percent * row["total"] // 100)
-                alone = row["total"] - len(elements)
+                elements, counts = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["counts"], "<u4")
+                alone, needed = row["total"] - len(elements), -(-percent * row["total"] // 100)
                 rarest = elements[np.lexsort((elements, counts))][: max(0, row["total"] - needed + 1 - alone)]
                 owners.append(np.full(len(rarest), row["node"], np.int64))
                 hashes.append(rarest)
-            if hashes:
-                yield from _by_bucket(np.concatenate(owners), np.concatenate(hashes), buckets)
+            chosen = np.concatenate(hashes)
+            yield pack(hash_buckets(chosen, buckets), np.concatenate(owners), chosen, buckets)
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, hashes = _gather(batches)
-        if len(hashes):
-            order = np.lexsort((owners, hashes))
-            owners, hashes = owners[order], hashes[order]
-            starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-            smallest = np.repeat(owners[starts], np.diff(np.r_[starts, len(hashes)]))
-            pairs = np.unique(np.stack([smallest, owners], 1)[smallest != owners], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    packed = "bucket int, owners binary, hashes binary"
-    counted = (
-        sets.select("node", "shared").mapInArrow(pack, packed).repartitionById(buckets, split)
-        .mapInArrow(count, "node long, hashes binary, counts binary")
-        .groupBy("node").agg(F.collect_list(F.struct("hashes", "counts")).alias("parts"))
-        .select("node", F.col("parts.hashes").alias("hashes"), F.col("parts.counts").alias("counts"))
-    )
-    rarest = counted.join(sets.select("node", "total"), "node").mapInArrow(first_elements, packed)
-    return rarest.repartitionById(buckets, split).mapInArrow(pair, "a long, b long")
-
-
-def _by_bucket(owners: np.ndarray, hashes: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    bucket = hash_buckets(hashes, buckets)
-    order = np.argsort(bucket, kind="stable")
-    owners, hashes = owners[order], hashes[order]
-    ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-    parts = [(b, slice(ends[b - 1] if b else 0, ends[b])) for b in range(buckets)]
-    rows = [(b, owners[x].tobytes(), hashes[x].tobytes()) for b, x in parts if x.stop > x.start]
-    if rows:
-        ids, owned, hashed = zip(*rows, strict=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int32()), pa.array(owned, pa.binary()), pa.array(hashed, pa.binary())], ["bucket", "owners", "hashes"]
-        )
-
+        owners, hashes, _, _ = unpack(list(batches))
+        order = np.lexsort((owners, hashes))
+        owners, hashes = owners[order], hashes[order]
+        starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, np.int64)
+        smallest = np.repeat(owners[starts], np.diff(np.r_[starts, len(hashes)]))
+        pairs = np.unique(np.stack([smallest, owners], 1)[smallest != owners], axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    owners, hashes = [b""], [b""]
-    for batch in batches:
-        owners += batch.column("owners").to_pylist()
-        hashes += batch.column("hashes").to_pylist()
-    return np.frombuffer(b"".join(owners), np.int64), np.frombuffer(b"".join(hashes), np.uint64)
+    asked = sets.select("node", "shared").mapInArrow(ask, PACKED)
+    counted = by_owner_rows(asked.repartitionById(buckets, asked.bucket).mapInArrow(count, PACKED), buckets)
+    chosen = counted.join(sets.select("node", "total"), counted.owner == sets.node).mapInArrow(choose, PACKED)
+    return chosen.repartitionById(buckets, chosen.bucket).mapInArrow(pair, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -195,7 +147,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
 
     def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(x["node"], x["total"], np.unique(_unpack(x["hashes"]))) for x in batch.to_pylist()]
+            rows = [(x["node"], x["total"], np.unique(np.frombuffer(x["hashes"], np.uint64))) for x in batch.to_pylist()]
             rows = [(node, total, x.tobytes(), len(x)) for node, total, x in rows if 100 * len(x) >= percent * total]
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays(
@@ -205,7 +157,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
 
     sets = shared.join(totals, shared.node == totals.set_key).select("node", "total", "hashes")
     sets = cut_lineage(sets.mapInArrow(enough, "node long, total long, shared binary, size long"), spark, "similar_documents", "sets")
-    groups = components(_rarest_first(sets, buckets, percent))
+    groups = components(_rarest_shared(sets, buckets, percent))
 
     def compare(left: pa.Table, right: pa.Table | None) -> Iterator[pa.Table]:
         both = left if right is None else pa.concat_tables([left, right])

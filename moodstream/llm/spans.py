@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrays import Words, byte_slices
-from moodstream.llm.recurrence import ENTRIES, entries, recurring
+from moodstream.llm.recurrence import PACKED, entries, recurring
 
 
 def _owner() -> Column:
@@ -30,7 +30,7 @@ def _repeated_edges(docs: DataFrame, words: int) -> DataFrame:
     buckets = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in byte_slices(batches, "text", 8 << 20):
+        for batch in byte_slices(batches, "text", 4 << 20):
             found = Words(batch.column("text"))
             first, last = found.bounds[:-1], found.bounds[1:]
             edges = np.maximum(last - first - words + 1, 0)
@@ -39,14 +39,14 @@ def _repeated_edges(docs: DataFrame, words: int) -> DataFrame:
             if len(at):
                 yield from entries(owners, found.runs(words)[at], buckets, by_owner=False)
 
-    return recurring(docs.select(_owner().alias("_owner"), "text").mapInArrow(pack, ENTRIES), buckets, by_owner=False)
+    return recurring(docs.select(_owner().alias("_owner"), "text").mapInArrow(pack, PACKED), buckets, by_owner=False)
 
 
-def _paths(edges: np.ndarray, repeated: list[bytes] | None, words: int) -> list[tuple[int, int]]:
+def _paths(edges: np.ndarray, repeated: bytes | None, words: int) -> list[tuple[int, int]]:
     """Word spans (start, end) covered by repeated edges; edges that follow or overlap each other are one path."""
     if not repeated or not len(edges):
         return []
-    places = np.flatnonzero(np.isin(edges, np.frombuffer(b"".join(repeated), np.uint64)))
+    places = np.flatnonzero(np.isin(edges, np.frombuffer(repeated, np.uint64)))
     if not len(places):
         return []
     breaks = np.flatnonzero(np.diff(places) > words)
