@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-_MINUS_DIGITS = r"^-?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+_MINUS_DIGITS = r"^-?[0-9]+\z"
 
 
 def long_to_bytes(n: Column) -> Column:

@@ -19,11 +19,11 @@ FIVE_MINUTES_MS = 300_000
 # abbreviations, a day of one or two digits and a numeric UTC offset.
 _POST_DATE = (
     r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
-    r"[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+    r"[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}\z"
 )
 
-# Timestamps that fit Spark's microsecond range comfortably.
-_MAX_MS = 9_000_000_000_000_000 // 1000 * 1000 // 1000
+# The last millisecond that a timestamp, kept as 64-bit microseconds, can hold.
+_MAX_MS = (2**63 - 1) // 1000
 
 
 def parse_post_date_ms(s: Column) -> Column:
@@ -42,8 +42,8 @@ def created_ms(s: Column) -> Column:
 
 
 def floor_to(ms: Column, width_ms: int) -> Column:
-    """Greatest multiple of ``width_ms`` not above ``ms``, exactly in 64-bit integers."""
-    return ms - F.pmod(ms, F.lit(width_ms).cast("bigint"))
+    """Greatest multiple of ``width_ms`` not above ``ms``, exactly in 64-bit integers; NULL if that is below them."""
+    return F.try_subtract(ms, F.pmod(ms, F.lit(width_ms).cast("bigint")))
 
 
 def ms_to_timestamp(ms: Column) -> Column:
@@ -59,7 +59,7 @@ def bucket_start(ms: Column, width_ms: int = FIVE_MINUTES_MS) -> Column:
 def utc_day(ms: Column) -> Column:
     """UTC calendar date of epoch ms."""
     days = floor_to(ms, MS_PER_DAY) / F.lit(MS_PER_DAY)
-    return F.when(ms.between(-_MAX_MS, _MAX_MS), F.date_from_unix_date(days.cast("int")))
+    return F.when(ms.between(-_MAX_MS, _MAX_MS), F.date_from_unix_date(days.try_cast("int")))
 
 
 def utc_hour(ms: Column) -> Column:

@@ -24,7 +24,7 @@ BAD_ID = "bad_id"
 POST = "post"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_DIGITS = r"^-?[0-9]+$"
+_DIGITS = r"^-?[0-9]+\z"  # "$" would also allow a line end after the digits
 
 
 def wrapped_json(value: Column) -> Column:

@@ -121,8 +121,9 @@ def approx_level_quantiles(posts: DataFrame, accuracy: int = 10_000) -> DataFram
 def late_arrival_report(posts: DataFrame, late_ms: int = MS_PER_HOUR) -> DataFrame:
     """Per city and day of creation: posts, posts delivered over an hour late, worst lag."""
     created = _created()
-    lag_us = F.unix_micros(F.col("origin.msg_ts")) - created * 1000
-    lag_s = (lag_us - F.pmod(lag_us, F.lit(1_000_000))) / F.lit(1_000_000)
+    # A creation time beyond what microseconds can hold has no lag, but the post still counts.
+    lag_us = F.try_subtract(F.unix_micros(F.col("origin.msg_ts")), F.try_multiply(created, F.lit(1000)))
+    lag_s = F.try_subtract(lag_us, F.pmod(lag_us, F.lit(1_000_000))) / F.lit(1_000_000)
     dated = posts.where(created != 0).select(
         "city", utc_day(created).alias("day"), lag_us.alias("lag_us"), lag_s.cast("bigint").alias("lag_s")
     )

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodstream.functions.text import Dictionaries
 from moodstream.operators.feeling import with_joined_level
 from moodstream.operators.ingest import ingest_posts, latest_levels, latest_projection
 from moodstream.schema import CITIES
@@ -33,9 +34,10 @@ class Inputs:
         """{lang: Dictionaries} reduced from lexicon_words and emoji_notes."""
         return D.dictionaries_from_tables(self.table("lexicon_words"), self.table("emoji_notes"))
 
-    @property
+    @cached_property
     def english(self):
-        return D.english(self.dictionaries)
+        """The English dictionaries; other languages' entries don't count towards the size limit."""
+        return D.english(D.dictionaries_from_tables(self.table("lexicon_words"), self.table("emoji_notes"), ["en"]))
 
     def stored_posts(self) -> DataFrame:
         """Stored posts of the city topics, scored with the English dictionaries.
@@ -62,7 +64,7 @@ class Inputs:
     def stored_fields(self, tweet=(), user=(), feeling=(), origin=()) -> DataFrame:
         """Stored posts with only the named fields of each struct (see ``latest_projection``)."""
         try:
-            scorer = self.english
+            scorer = self.english if feeling else Dictionaries()  # nothing is scored without a feeling field
         except D.DictionaryTooLarge:
             posts = self.stored_posts_by_join()
             wanted = {"tweet": tweet, "user": user, "feeling": feeling, "origin": origin}

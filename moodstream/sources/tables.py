@@ -14,29 +14,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables of raw payloads: every row is parsed and scored, which is CPU work worth spreading.
-PAYLOAD_TABLES = ("topic_messages", "feed_lines", "pretty_posts")
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer splits than the cluster has cores over all of them.
-
-    A Parquet split is at least one row group, so a table stored as a few large row groups
-    is read by a few tasks, and everything fused into that stage (JSON parsing, scoring)
-    runs on those tasks alone.  Large inputs have many more splits than cores and are left
-    as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_over_cores(df) if name in PAYLOAD_TABLES else df
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def topic_messages(spark: SparkSession, data_dir: str, topics=None) -> DataFrame:
@@ -44,7 +23,7 @@ def topic_messages(spark: SparkSession, data_dir: str, topics=None) -> DataFrame
     df = spark.read.parquet(table_path(data_dir, "topic_messages"))
     if topics is not None:
         df = df.where(F.col("topic").isin(*topics))
-    return spread_over_cores(df)
+    return df
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
