@@ -122,10 +122,13 @@ class Dictionaries:
         """Letters, digits and dictionary emoji of the original text."""
         return F.length(F.regexp_replace(text, f"[^{self.keep_class()[1:-1]}]", "")).cast("bigint")
 
-    def feeling(self, text: Column) -> Column:
-        """The 8-field mood score of ``text``."""
-        decoded = self.decode(text)
-        emo = self.emoji_list(text)
+    def feeling(self, text: Column, decoded: Column | None = None, emo: Column | None = None) -> Column:
+        """The 8-field mood score of ``text``.
+
+        ``decoded`` and ``emo`` are its decoded text and emoji list where columns hold them already.
+        """
+        decoded = self.decode(text) if decoded is None else decoded
+        emo = self.emoji_list(text) if emo is None else emo
         top = most_used(emo)
         return F.struct(
             self.level(decoded).alias("level"),

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from moodstream.functions import json as J
 from moodstream.functions.dates import created_ms
 from moodstream.functions.text import Dictionaries
+from moodstream.operators.common import materialize
 from moodstream.operators.payload import with_json
-from moodstream.schema import CITIES, TWEET_FIELDS, USER_FIELDS
+from moodstream.schema import CITIES, FEELING_FIELDS, TWEET_FIELDS, USER_FIELDS
 
 
 def with_payload(messages: DataFrame) -> DataFrame:
@@ -39,8 +40,8 @@ def with_payload(messages: DataFrame) -> DataFrame:
 
 def message_triage(messages: DataFrame) -> DataFrame:
     """One row per distinct message: topic, kafka_partition, offset, outcome, id."""
-    distinct = messages.dropDuplicates(["topic", "kafka_partition", "offset"])
-    return with_payload(distinct).select("topic", "kafka_partition", "offset", "outcome", "id")
+    key = ["topic", "kafka_partition", "offset"]
+    return with_payload(messages).select(*key, "outcome", "id").dropDuplicates(key)
 
 
 def post_messages(messages: DataFrame, cities=CITIES) -> DataFrame:
@@ -155,9 +156,22 @@ def stored_posts(latest: DataFrame, scorer: Dictionaries) -> DataFrame:
             J.point(v).alias("point"),
         ).alias("origin"),
     )
-    return projected.select(
-        "city", "id", "version", "user", "tweet", scorer.feeling(F.col("tweet.text")).alias("feeling"), "origin"
-    )
+    scored = with_feeling(projected, F.col("tweet.text"), scorer)
+    return scored.select("city", "id", "version", "user", "tweet", "feeling", "origin")
+
+
+def with_feeling(df: DataFrame, text: Column, scorer: Dictionaries, fields=FEELING_FIELDS) -> DataFrame:
+    """Adds ``feeling`` with the named fields; text, decoded text and emoji list are computed once per row."""
+    df = materialize(df, _text=text)
+    parts = {}
+    if {"level", "text"} & {*fields}:
+        parts["_decoded"] = scorer.decode(F.col("_text"))
+    if any("emoji" in f for f in fields):
+        parts["_emoji"] = scorer.emoji_list(F.col("_text"))
+    if parts:
+        df = materialize(df, **parts)
+    score = scorer.feeling(F.col("_text"), *[F.col(x) if x in parts else None for x in ("_decoded", "_emoji")])
+    return df.withColumn("feeling", F.struct(*[score[f].alias(f) for f in fields])).drop("_text", *parts)
 
 
 def latest_projection(messages: DataFrame, scorer: Dictionaries, cities=CITIES, tweet=(), user=(),
@@ -175,9 +189,10 @@ def latest_projection(messages: DataFrame, scorer: Dictionaries, cities=CITIES,
         parts["tweet"] = tweet_struct(v, F.col("id"), tweet)
     if user:
         parts["user"] = user_struct(v, user)
+    posts = post_messages(messages, cities)
     if feeling:
-        score = scorer.feeling(J.stored_text(v, "$.text"))
-        parts["feeling"] = F.struct(*[score[f].alias(f) for f in feeling])
+        posts = with_feeling(posts, J.stored_text(v, "$.text"), scorer, feeling)
+        parts["feeling"] = F.col("feeling")
     if origin:
         known = {
             "kafka_partition": F.col("kafka_partition"),
@@ -187,7 +202,7 @@ def latest_projection(messages: DataFrame, scorer: Dictionaries, cities=CITIES,
             "point": J.point(v),
         }
         parts["origin"] = F.struct(*[known[f].alias(f) for f in origin])
-    projected = post_messages(messages, cities).select(
+    projected = posts.select(
         "topic", "id", "kafka_partition", "offset", *[c.alias(n) for n, c in parts.items()]
     )
     kept = projected.groupBy("topic", "id").agg(

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodstream.functions import json as J
 from moodstream.functions.routing import DEFAULT_SEED, DEFAULT_WEIGHTS
 from moodstream.operators import routing as RT
 from moodstream.operators import timeline as TL
 from moodstream.operators import triage as TR
-from moodstream.operators.common import global_row_number
-from moodstream.operators.ingest import ingest_posts
+from moodstream.operators.ingest import stored_posts, with_payload
 from moodstream.plans.inputs import Inputs
 from moodstream.plans.outputs import RunOutputs
 
@@ -93,25 +93,26 @@ def compact_pretty_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.compact_json(files, "body").select("file_name", "ok", "value")
 
 
-def routed_as_messages(routed: DataFrame) -> DataFrame:
-    """Routed lines as topic messages whose offsets follow (file_name, line_no) order."""
-    numbered = global_row_number(routed, ["file_name", "line_no"], "offset")
-    return numbered.select(
-        "topic",
+def posts_of_lines(lines: DataFrame) -> DataFrame:
+    """The last line, by file name and line number, of each post in each topic, as ``stored_posts`` takes them."""
+    posts = with_payload(lines).where(F.col("outcome") == J.POST)
+    last = posts.groupBy("topic", "id").agg(F.max_by(F.struct("line_no", "v"), F.struct("file_name", "line_no")).alias("m"))
+    return last.select(
+        F.col("topic").alias("city"),
+        "id",
+        F.col("m.line_no").alias("version"),
         F.lit(0).alias("kafka_partition"),
-        "offset",
-        F.lit(None).cast("string").alias("msg_key"),
         F.lit(None).cast("timestamp").alias("msg_ts"),
-        "value",
+        F.col("m.v").alias("v"),
     )
 
 
 def _end_to_end(spark: SparkSession, inp: Inputs, routed: DataFrame, job: str) -> DataFrame:
     out = RunOutputs(spark, job)
     topics = out.parquet(routed.select(*_ROUTED), "topics", partition_by=["topic"])
-    messages = routed_as_messages(topics.where(F.col("topic").isin(*inp.cities)))
-    out.parquet(TR.rejected_posts(messages), "quarantine")
-    stored = out.parquet(ingest_posts(messages, inp.english, inp.cities), "posts", partition_by=["city"])
+    lines = topics.where(F.col("topic").isin(*inp.cities))
+    out.parquet(TR.rejected_posts(lines, ["topic", "file_name", "line_no"]), "quarantine")
+    stored = out.parquet(stored_posts(posts_of_lines(lines), inp.english), "posts", partition_by=["city"])
     return TL.mood_timeline(TL.stored_bucketed(stored), inp.cities)
 
 

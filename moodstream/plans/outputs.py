@@ -22,10 +22,10 @@ class RunOutputs:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def parquet(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-        """Writes ``df`` as Parquet (optionally partitioned) and reads it back."""
+    def parquet(self, df: DataFrame, name: str, partition_by=None, rows_per_file: int = 0) -> DataFrame:
+        """Writes ``df`` as Parquet (optionally partitioned, or in files of few rows) and reads it back."""
         schema = df.schema
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
