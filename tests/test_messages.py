@@ -178,3 +178,28 @@ def test_late_arrival_report(spark, data_dir):
         per_day[(r["city"], day)] = (n + 1, late + (lag_us > 3_600_000_000), lag_s if worst is None else max(worst, lag_s))
     got = {tuple(r) for r in PP.late_arrival_report(spark, data_dir).collect()}
     assert got == {(c, d, n, late, worst) for (c, d), (n, late, worst) in per_day.items()}
+
+
+def test_copies_are_found_without_shuffling_payloads(spark, data_dir):
+    for job in (PM.message_triage, PM.reject_summary, PM.post_created_times, PM.post_version_report, PM.delivery_repeat_report, PM.escape_score):
+        plan = job(spark, data_dir)._jdf.queryExecution().optimizedPlan()
+        text = plan.toString()
+        above = text[: text.rindex("Aggregate")]  # what is computed from the first aggregation on
+        assert "Aggregate" in text and not re.search(r"\bvalue#", above), job.__name__
+
+
+def test_feed_posts_keep_the_last_line_of_each_post(spark):
+    from moodstream.plans.feed import posts_of_lines
+
+    # Made-up lines: a post edited in a later file at a smaller line number, and a notice.
+    rows = [
+        ("a.json", 9, "paris", '{"id": 1, "text": "old"}'),
+        ("b.json", 2, "paris", '{"id": 1, "text": "new"}'),
+        ("b.json", 1, "paris", '{"id": 1, "text": "between"}'),
+        ("a.json", 1, "london", '{"id": 1, "text": "elsewhere"}'),
+        ("a.json", 2, "london", '{"delete": {}}'),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, topic string, value string")
+    stored = I.stored_posts(posts_of_lines(lines), I.Dictionaries())
+    got = {(r["city"], r["id"], r["tweet"]["text"]) for r in stored.select("city", "id", "tweet").collect()}
+    assert got == {("paris", 1, "new"), ("london", 1, "elsewhere")}
