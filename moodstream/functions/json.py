@@ -113,6 +113,12 @@ def string_field(v: Column, path: str) -> Column:
     return F.when(variant_type(x) == F.lit("STRING"), F.try_variant_get(x, "$", "string"))
 
 
+def hashtags(v: Column) -> Column:
+    """The non-empty texts listed in ``entities.hashtags``; entries of any other shape give none."""
+    listed = F.try_variant_get(v, "$.entities.hashtags", "array<variant>")
+    return F.filter(F.transform(F.coalesce(listed, F.array()), lambda x: string_field(x, "$.text")), lambda t: t != "")
+
+
 def _is_number(x: Column) -> Column:
     kind = variant_type(x)
     return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")

@@ -163,10 +163,6 @@ def key_range(cells: DataFrame, city: str, start: bytes, stop: bytes | None = No
     return latest_cells(cells.where(cond))
 
 
-def long_cell_value(latest: DataFrame, family: str, qualifier: str, name: str) -> DataFrame:
-    """(city, row_key, name) of one long cell decoded: text first, else 8-byte binary."""
-    return latest.where(_cell_is(family, qualifier)).select(*ROW_KEY, decode_long_cell(F.col("value")).alias(name))
-
 
 def city_level_scan(cells: DataFrame) -> DataFrame:
     """(city, row_key, ts, level): rows whose created_at and level cells both decode."""

@@ -182,6 +182,7 @@ def latest_projection(messages: DataFrame, scorer: Dictionaries, cities=CITIES,
     with the named fields of each (a struct is left out when no field of it is named).  The
     winners are those of :func:`ingest_posts`, but the fields are computed for every post
     message before the key reduction, so the shuffle carries them instead of the payload.
+    ``origin`` also offers ``hashtags``, the list that came with the kept message.
     """
     v = F.col("v")
     parts = {}
@@ -200,6 +201,7 @@ def latest_projection(messages: DataFrame, scorer: Dictionaries, cities=CITIES,
             "msg_ts": F.col("msg_ts"),
             "lang": declared_lang(v),
             "point": J.point(v),
+            "hashtags": J.hashtags(v),
         }
         parts["origin"] = F.struct(*[known[f].alias(f) for f in origin])
     projected = posts.select(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.functions.dates import MS_PER_HOUR, utc_day, utc_hour
-from moodstream.functions.text import Dictionaries, emoji_counts
+from moodstream.functions.text import Dictionaries, emoji_counts, normalize, simple_lower
 from moodstream.operators.common import top_k_per_group
 
 
@@ -188,3 +188,26 @@ def lexicon_coverage(posts: DataFrame, scorer: Dictionaries) -> DataFrame:
         F.count_if(F.col("level") != 0).alias("scored_posts"),
         *[F.sum(c).cast("bigint").alias(c) for c in ("tokens", "matched", "positive", "negative")],
     )
+
+
+def hashtag_mood(posts: DataFrame) -> DataFrame:
+    """Per city and hashtag (in lower case): the posts that carry it and their mood.
+
+    Reads ``origin.hashtags``; a post counts once for a hashtag that it lists repeatedly.
+    """
+    tags = F.array_distinct(F.transform("origin.hashtags", simple_lower))
+    tagged = posts.select("city", _level().alias("level"), F.explode(tags).alias("hashtag"))
+    agg = tagged.groupBy("city", "hashtag").agg(*_mood_stats(F.col("level")))
+    return agg.withColumn("mean_level", F.col("level_sum") / F.col("posts"))
+
+
+def lexicon_candidates(posts: DataFrame, known: DataFrame) -> DataFrame:
+    """Words of the posts that ``known`` (word) lacks, with the number and mood of the posts that use them.
+
+    Each post counts once for a word.  Words are counted before they meet the lexicon, so a very
+    common word reaches the join as one row.
+    """
+    words = F.array_distinct(F.split(normalize(F.col("tweet.text")), " "))
+    used = posts.select(_level().alias("level"), F.explode(words).alias("word")).where(F.col("word") != "")
+    counted = used.groupBy("word").agg(*_mood_stats(F.col("level"))).join(known, "word", "left_anti")
+    return counted.withColumn("mean_level", F.col("level_sum") / F.col("posts"))

@@ -31,11 +31,14 @@ def write_batch(rows: DataFrame, table_path: str, batch_id: int) -> None:
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    """Stored rows of every batch, reduced to the greatest version per (city, id)."""
+    """Stored rows of every batch, reduced to the greatest version per (city, id).
+
+    Messages of two partitions may share an offset; the greater partition wins then, as in a single batch.
+    """
     raw = spark.read.parquet(table_path)
     cols = [c for c in raw.columns if c not in ("batch",)]
     best = raw.groupBy("city", "id").agg(
-        F.max_by(F.struct(*[c for c in cols if c not in ("city", "id")]), F.col("version")).alias("r")
+        F.max_by(F.struct(*[c for c in cols if c not in ("city", "id")]), F.struct("version", "origin.kafka_partition")).alias("r")
     )
     return best.select("city", "id", "r.*")
 
@@ -45,16 +48,6 @@ def compact(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").partitionBy("city").parquet(path)
 
 
-def scan_city(spark: SparkSession, table_path: str, city: str) -> DataFrame:
-    """(ts, city, level) of one city from a compacted snapshot.
-
-    Only the city's partition and the two nested columns are read.
-    """
-    posts = spark.read.parquet(table_path).where(F.col("city") == city)
-    return posts.select(
-        F.timestamp_millis(F.col("tweet.created_at")).alias("ts"), "city", F.col("feeling.level").alias("level")
-    )
-
 
 def key_lookup(messages: DataFrame, requests: DataFrame, scorer: Dictionaries, cities=CITIES) -> DataFrame:
     """One row per request: whether (city, post_id) is stored, with its text and level.
@@ -141,3 +134,17 @@ def reconcile_with_topics(cells: DataFrame, messages: DataFrame, cities=CITIES)
     return both.groupBy("city").agg(
         F.count_if(s & t).alias("both"), F.count_if(s & ~t).alias("store_only"), F.count_if(~s & t).alias("topics_only")
     )
+
+
+def merge_posts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Posts of either table, one row per (city, id): source, created_at, text and level.
+
+    A post in both takes all its values, nulls included, from ``new`` (source ``topics``).
+    """
+    values = [F.col("tweet.created_at").alias("created_at"), F.col("tweet.text").alias("text"), F.col("feeling.level").alias("level")]
+    sides = [
+        posts.select("city", "id", F.struct(F.lit(source).alias("source"), *values).alias(source))
+        for source, posts in (("store", old), ("topics", new))
+    ]
+    both = sides[0].join(sides[1], ["city", "id"], "full")
+    return both.select("city", "id", F.coalesce("topics", "store").alias("post")).select("city", "id", "post.*")

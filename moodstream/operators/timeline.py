@@ -6,13 +6,12 @@ a sum, not a mean, and a window exists only when at least one post falls in it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from moodstream.operators.common import global_row_number
-from moodstream.functions.dates import FIVE_MINUTES_MS, bucket_start, utc_wall_clock
+from moodstream.functions.dates import FIVE_MINUTES_MS, MS_PER_HOUR, bucket_start, utc_wall_clock
 from moodstream.schema import CITIES
 
 
@@ -50,34 +49,47 @@ def mood_timeline(rows: DataFrame, cities=CITIES) -> DataFrame:
     return rows.groupBy("bucket").agg(*sums)
 
 
-def pivot_mood(by_bucket: DataFrame, cities=CITIES) -> DataFrame:
-    """The long form of :func:`mood_by_bucket` pivoted to one column per city."""
-    return (
-        by_bucket.groupBy("bucket")
-        .pivot("city", list(cities))
-        .agg(F.sum("level"))
-        .fillna(0, subset=list(cities))
-        .select("bucket", *[F.col(c).cast("bigint").alias(c) for c in cities])
-    )
 
 
-def align_series(frames: dict) -> DataFrame:
-    """Aligns per-city (bucket, level) series on the bucket with full outer joins.
 
-    Each series is summed first; a bucket missing from a city gives 0.  This is the
-    co-grouping form of :func:`mood_timeline`, kept for series that come from separate
-    sources.
-    """
-    sums = [
-        df.groupBy("bucket").agg(F.sum("level").cast("bigint").alias(city)) for city, df in frames.items()
-    ]
-    joined = reduce(lambda a, b: a.join(b, "bucket", "full"), sums)
-    return joined.select("bucket", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in frames])
+def align_series(store: DataFrame, topics: DataFrame) -> DataFrame:
+    """Two histories of mood side by side: (bucket, city, store_level, store_rows, topic_level, topic_posts).
 
-
-def union_cities(frames) -> DataFrame:
-    """Union of per-city scans, duplicates kept."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    ``store`` holds (bucket, city, level) rows of the old store, ``topics`` the output of
+    :func:`mood_by_bucket`.  A window that only one side has is kept, with 0 for the other.
+    Both sides are stacked and summed once, so neither can multiply the other's rows.
+    """
+    zero = F.lit(0).cast("bigint")
+    stacked = store.select(
+        "bucket", "city", F.col("level").alias("store_level"), F.lit(1).cast("bigint").alias("store_rows"),
+        zero.alias("topic_level"), zero.alias("topic_posts"),
+    ).unionByName(topics.select(
+        "bucket", "city", zero.alias("store_level"), zero.alias("store_rows"),
+        F.col("level").alias("topic_level"), F.col("posts").alias("topic_posts"),
+    ))
+    counts = ("store_level", "store_rows", "topic_level", "topic_posts")
+    return stacked.groupBy("bucket", "city").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+
+
+def hourly_ticker(by_bucket: DataFrame) -> DataFrame:
+    """Each city's mood by UTC hour like a share price: open, high, low, close and change.
+
+    Open and close are the levels of the hour's first and last window in the output of
+    :func:`mood_by_bucket`.  ``change`` compares the close with that of the city's last earlier hour
+    with posts, and is NULL for its first.  The window function sees one row per city and hour.
+    Windows whose start no timestamp can hold belong to no hour and are left out.
+    """
+    hours = by_bucket.where(F.col("bucket").isNotNull()).groupBy(
+        "city", bucket_start(F.unix_millis("bucket"), MS_PER_HOUR).alias("hour")
+    ).agg(
+        F.min_by("level", "bucket").alias("open"),
+        F.max("level").alias("high"),
+        F.min("level").alias("low"),
+        F.max_by("level", "bucket").alias("close"),
+        F.sum("posts").cast("bigint").alias("posts"),
+    )
+    before = F.lag("close").over(Window.partitionBy("city").orderBy("hour"))
+    return hours.select("city", "hour", "open", "high", "low", "close", (F.col("close") - before).alias("change"), "posts")
 
 
 def report_lines(timeline: DataFrame, cities=CITIES) -> DataFrame:

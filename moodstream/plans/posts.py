@@ -173,3 +173,15 @@ def routing_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     regions = RT.parse_regions(inp.table("region_boxes"))
     return S.routing_agreement(inp.stored_fields(origin=("point",)), regions)
+
+
+def hashtag_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics lift or lower a city's mood: posts and total mood per city and hashtag."""
+    return R.hashtag_mood(Inputs(spark, data_dir).stored_fields(feeling=("level",), origin=("hashtags",)))
+
+
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that posts use but the English lexicon lacks, with the mood around them."""
+    inp = Inputs(spark, data_dir)
+    known = inp.table("lexicon_words").where(F.col("lang") == "en").select("word")
+    return R.lexicon_candidates(inp.stored_fields(tweet=("text",), feeling=("level",)), known)

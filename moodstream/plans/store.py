@@ -156,10 +156,12 @@ def city_level_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.city_level_scan(_cells(spark, data_dir))
 
 
+def _bucketed_cells(cells: DataFrame) -> DataFrame:
+    return TL.bucketed(C.city_level_scan(cells), F.unix_millis("ts"), F.col("level"))
+
+
 def _timeline_from_cells(cells: DataFrame, cities) -> DataFrame:
-    scan = C.city_level_scan(cells)
-    rows = TL.bucketed(scan, F.unix_millis("ts"), F.col("level"))
-    return TL.mood_timeline(rows, cities)
+    return TL.mood_timeline(_bucketed_cells(cells), cities)
 
 
 def mood_timeline_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +178,25 @@ def repaired_store_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired = out.parquet(C.repair(cells), "store")
     out.parquet(C.repair_report(cells), "report")
     return _timeline_from_cells(repaired, inp.cities)
+
+
+def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old store's mood series beside that of the topics, window by window, to see where they differ."""
+    inp = Inputs(spark, data_dir)
+    topics = TL.mood_by_bucket(TL.level_bucketed(inp.stored_levels()))
+    return TL.align_series(_bucketed_cells(inp.table("store_cells")), topics)
+
+
+def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves the old store into the new post table: its repaired posts merged with those of the topics.
+
+    A post that both hold is taken from the topics.  The merged table is written by city.  Cells of
+    rows whose key is no post id, even after the repair, are written to a quarantine.
+    """
+    inp = Inputs(spark, data_dir)
+    out = RunOutputs(spark, "migrate_store")
+    repaired = out.parquet(C.repair(inp.table("store_cells")), "repaired")
+    is_post = F.octet_length("row_key") == 8
+    out.parquet(repaired.where(~is_post), "quarantine")
+    posts = inp.stored_fields(tweet=("created_at", "text"), feeling=("level",))
+    return out.parquet(S.merge_posts(C.cells_to_rows(repaired.where(is_post)), posts), "posts", partition_by=["city"])
