@@ -19,11 +19,12 @@ def levels_by_join(posts: DataFrame, keys: list, decoded: str, lexicon: DataFram
     """(keys..., level): the sum of lexicon values over the tokens of column ``decoded``.
 
     Only posts with at least one known token appear; ``lexicon`` is (word, value) with one
-    row per word.
+    row per word.  Key columns that it has too, such as a language, must match as well.
     """
+    on = [*(k for k in keys if k in lexicon.columns), "word"]
     tokens = posts.select(*keys, F.explode(F.split(F.col(decoded), " ")).alias("word"))
     counted = tokens.where(F.col("word") != "").groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
-    weighted = counted.join(lexicon.select("word", F.col("value").cast("bigint").alias("value")), "word")
+    weighted = counted.join(lexicon.select(*on, F.col("value").cast("bigint").alias("value")), on)
     return weighted.groupBy(*keys).agg(F.sum(F.col("n") * F.col("value")).cast("bigint").alias("level"))
 
 

@@ -168,26 +168,27 @@ def emoji_usage_by_city_day(posts: DataFrame, scorer: Dictionaries) -> DataFrame
     )
 
 
-def lexicon_coverage(posts: DataFrame, scorer: Dictionaries) -> DataFrame:
-    """Per city: posts, scored posts, decoded tokens and how many the lexicon knows.
+def lexicon_coverage(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per city: posts, scored posts, decoded tokens and how many of them ``lexicon`` (word, value) knows.
 
-    Token counts are computed per post with array functions, then summed; no token rows
-    are materialized.
+    Tokens are counted per city and word before they meet the lexicon.  The first token of a post,
+    which may be empty, also stands for the post itself.
     """
-    tokens = F.filter(F.split(F.col("feeling.text"), " "), lambda t: t != F.lit(""))
-    counted = posts.select(
-        "city",
-        _level().alias("level"),
-        F.size(tokens).alias("tokens"),
-        F.size(F.filter(tokens, scorer.in_lexicon)).alias("matched"),
-        F.size(F.filter(tokens, lambda t: scorer.token_weight(t) > 0)).alias("positive"),
-        F.size(F.filter(tokens, lambda t: scorer.token_weight(t) < 0)).alias("negative"),
-    )
-    return counted.groupBy("city").agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.count_if(F.col("level") != 0).alias("scored_posts"),
-        *[F.sum(c).cast("bigint").alias(c) for c in ("tokens", "matched", "positive", "negative")],
-    )
+    tokens = posts.select("city", _level().alias("level"), F.posexplode_outer(F.split(F.col("feeling.text"), " ")).alias("pos", "word"))
+    first = F.coalesce("pos", F.lit(0)) == 0
+    counted = tokens.groupBy("city", "word").agg(
+        F.count_if(first).alias("posts"), F.count_if(first & (F.col("level") != 0)).alias("scored_posts"), F.count_if(F.col("word") != "").alias("tokens")
+    )
+    known = counted.join(lexicon, "word", "left")
+    sums = {
+        "posts": F.col("posts"),
+        "scored_posts": F.col("scored_posts"),
+        "tokens": F.col("tokens"),
+        "matched": F.when(F.col("value").isNotNull(), F.col("tokens")),
+        "positive": F.when(F.col("value") > 0, F.col("tokens")),
+        "negative": F.when(F.col("value") < 0, F.col("tokens")),
+    }
+    return known.groupBy("city").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for n, c in sums.items()])
 
 
 def hashtag_mood(posts: DataFrame) -> DataFrame:

@@ -14,14 +14,14 @@ resolve the latest version of each key:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.functions.binary import bytes_to_long
-from moodstream.functions.text import Dictionaries
 from moodstream.operators import routing as RT
-from moodstream.operators.ingest import latest_posts, post_messages, stored_posts
+from moodstream.operators.ingest import latest_posts, post_messages
 from moodstream.schema import CITIES
 
 
@@ -49,16 +49,16 @@ def compact(df: DataFrame, path: str) -> None:
 
 
 
-def key_lookup(messages: DataFrame, requests: DataFrame, scorer: Dictionaries, cities=CITIES) -> DataFrame:
+def key_lookup(messages: DataFrame, requests: DataFrame, score: Callable[[DataFrame], DataFrame], cities=CITIES) -> DataFrame:
     """One row per request: whether (city, post_id) is stored, with its text and level.
 
     Only messages of requested keys are reduced and scored: a semi-join on the keys runs
     before the key reduction (adaptive execution broadcasts the request keys when their
-    measured size is small).
+    measured size is small).  ``score`` turns kept messages into stored rows.
     """
     keys = requests.select(F.col("city").alias("topic"), F.col("post_id").alias("id")).distinct()
     wanted = post_messages(messages, cities).join(keys, ["topic", "id"], "left_semi")
-    stored = stored_posts(latest_posts(wanted), scorer).select(
+    stored = score(latest_posts(wanted)).select(
         "city",
         F.col("id").alias("post_id"),
         F.lit(True).alias("found"),

@@ -10,7 +10,7 @@ from moodstream.functions.routing import DEFAULT_SEED, DEFAULT_WEIGHTS
 from moodstream.operators import routing as RT
 from moodstream.operators import timeline as TL
 from moodstream.operators import triage as TR
-from moodstream.operators.ingest import stored_posts, with_payload
+from moodstream.operators.ingest import with_payload
 from moodstream.plans.inputs import Inputs
 from moodstream.plans.outputs import RunOutputs
 
@@ -112,7 +112,7 @@ def _end_to_end(spark: SparkSession, inp: Inputs, routed: DataFrame, job: str) -
     topics = out.parquet(routed.select(*_ROUTED), "topics", partition_by=["topic"])
     lines = topics.where(F.col("topic").isin(*inp.cities))
     out.parquet(TR.rejected_posts(lines, ["topic", "file_name", "line_no"]), "quarantine")
-    stored = out.parquet(stored_posts(posts_of_lines(lines), inp.english), "posts", partition_by=["city"])
+    stored = out.parquet(inp.scored(posts_of_lines(lines)), "posts", partition_by=["city"])
     return TL.mood_timeline(TL.stored_bucketed(stored), inp.cities)
 
 

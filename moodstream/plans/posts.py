@@ -15,10 +15,12 @@ from moodstream.operators import reports as R
 from moodstream.operators import routing as RT
 from moodstream.operators import store as S
 from moodstream.operators import timeline as TL
+from moodstream.operators.feeling import with_joined_level
 from moodstream.operators.ingest import feeling_for_language, language_used
 from moodstream.plans.inputs import Inputs
 from moodstream.plans.outputs import RunOutputs
 from moodstream.schema import FEELING_FIELDS
+from moodstream.sources import dictionaries as D
 
 
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +48,18 @@ def analyze_feeling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_with_language_scores(inp: Inputs, posts: DataFrame | None = None) -> DataFrame:
     """Stored posts (text, creation time and declared language) scored in their own language."""
-    dicts = inp.dictionaries
+    try:
+        dicts, lexicon = inp.dictionaries, None
+    except D.DictionaryTooLarge:
+        dicts, lexicon = inp.emoji_dictionaries, D.lexicon_table(inp.table("lexicon_words"))
     if posts is None:
         posts = inp.stored_fields(tweet=("text", "created_at"), origin=("lang",))
-    lang_used = language_used(F.col("origin.lang"), dicts)
-    return posts.withColumn("lang_used", lang_used).withColumn(
+    scored = posts.withColumn("lang_used", language_used(F.col("origin.lang"), dicts)).withColumn(
         "lang_feeling", feeling_for_language(F.col("tweet.text"), F.col("lang_used"), dicts)
     )
+    if lexicon is None:
+        return scored
+    return with_joined_level(scored, ["city", "id", "lang_used"], lexicon.withColumnRenamed("lang", "lang_used"), "lang_feeling")
 
 
 def feeling_by_post_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,25 +86,25 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def emoji_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each dictionary emoji in each stored post."""
     inp = Inputs(spark, data_dir)
-    return R.emoji_histogram(inp.stored_fields(tweet=("text",)), inp.english)
+    return R.emoji_histogram(inp.stored_fields(tweet=("text",)), inp.english_emoji)
 
 
 def top_emoji_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most used dictionary emoji per city."""
     inp = Inputs(spark, data_dir)
-    return R.top_emoji_by_city(R.emoji_histogram(inp.stored_fields(tweet=("text",)), inp.english))
+    return R.top_emoji_by_city(R.emoji_histogram(inp.stored_fields(tweet=("text",)), inp.english_emoji))
 
 
 def emoji_usage_by_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily use of each dictionary emoji per city."""
     inp = Inputs(spark, data_dir)
-    return R.emoji_usage_by_city_day(inp.stored_fields(tweet=("text", "created_at")), inp.english)
+    return R.emoji_usage_by_city_day(inp.stored_fields(tweet=("text", "created_at")), inp.english_emoji)
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many decoded tokens per city the English lexicon knows."""
     inp = Inputs(spark, data_dir)
-    return R.lexicon_coverage(inp.stored_fields(feeling=("level", "text")), inp.english)
+    return R.lexicon_coverage(inp.stored_fields(feeling=("level", "text")), inp.lexicon())
 
 
 def daily_city_mood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +166,7 @@ def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored posts fetched for a list of (city, post_id) requests."""
     inp = Inputs(spark, data_dir)
     requests = inp.table("key_requests")
-    return S.key_lookup(inp.messages(inp.cities), requests, inp.english, inp.cities)
+    return S.key_lookup(inp.messages(inp.cities), requests, inp.scored, inp.cities)
 
 
 def city_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,6 @@ def store_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_store_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store rows whose stored level is missing or differs from a fresh English score."""
     inp = Inputs(spark, data_dir)
-    scorer = inp.english
     wanted = inp.table("store_cells").where(
         ((F.col("family") == "tweet") & (F.col("qualifier") == "text"))
         | ((F.col("family") == "feeling") & (F.col("qualifier") == "level"))
@@ -137,12 +136,10 @@ def rescore_store_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("qualifier") == "text", F.col("value"))).alias("text"),
         F.max(F.when(F.col("qualifier") == "level", F.col("value"))).alias("level"),
     )
-    scored = rows.where(F.col("text").isNotNull()).select(
-        "city",
-        "row_key",
-        decode_long_cell(F.col("level")).alias("stored_level"),
-        scorer.level(scorer.decode(utf8_text(F.col("text")))).alias("new_level"),
+    texts = rows.where(F.col("text").isNotNull()).select(
+        "city", "row_key", decode_long_cell(F.col("level")).alias("stored_level"), utf8_text(F.col("text")).alias("text")
     )
+    scored = inp.with_level(texts, ["city", "row_key"], "text").drop("text").withColumnRenamed("level", "new_level")
     return scored.where(F.col("stored_level").isNull() | (F.col("stored_level") != F.col("new_level")))
 
 

@@ -22,6 +22,9 @@ MAX_INLINE_ENTRIES = 200_000
 # becomes a regular-expression class and a keyword map in the plan.
 MAX_INLINE_EMOJI = 200_000
 
+# Languages with dictionaries; there are fewer than 10,000 languages.
+MAX_LANGUAGES = 10_000
+
 KEYWORD_SEPARATOR = r" \| "
 
 
@@ -140,5 +143,12 @@ def dictionaries_from_tables(lexicon_words: DataFrame, emoji_notes: DataFrame, l
     return inline_dictionaries(lexicon_table(lexicon_words), emoji_table(emoji_notes), langs)
 
 
+def emoji_dictionaries(lexicon_words: DataFrame, emoji_notes: DataFrame) -> dict:
+    """{lang: Dictionaries} with emoji but no word weights, for each language that has either."""
+    found = inline_dictionaries(lexicon_table(lexicon_words).limit(0), emoji_table(emoji_notes))
+    langs = _bounded_rows(lexicon_words.select("lang").distinct(), "the list of languages", MAX_LANGUAGES)
+    return {r["lang"]: Dictionaries() for r in langs} | found
+
+
 def english(dicts: dict) -> Dictionaries:
     return dicts.get("en", Dictionaries())

@@ -79,6 +79,18 @@ def test_lexicon_candidates(spark, case):
     assert got and got == _sums(pairs)
 
 
+def test_lexicon_coverage(spark, case):
+    data_dir, posts = case
+    lexicon, emoji = brute.dictionaries(data_dir)
+    want: dict = {}
+    for city, text, level in zip(posts["city"], posts["text"], posts["level"]):
+        tokens = [t for t in brute.decode(text, emoji).split(" ") if t]
+        weights = [lexicon[t] for t in tokens if t in lexicon]
+        found = (1, level != 0, len(tokens), len(weights), sum(w > 0 for w in weights), sum(w < 0 for w in weights))
+        want[city] = tuple(a + b for a, b in zip(want.get(city, (0,) * 6), found))
+    assert {r[0]: tuple(r[1:]) for r in PP.lexicon_coverage(spark, data_dir).collect()} == want
+
+
 def _ticker(posts) -> dict:
     windows: dict = {}
     for city, ms, level in zip(posts["city"], posts["created_at"], posts["level"]):

@@ -179,7 +179,7 @@ def test_projected_jobs_equal_reports_over_full_rows(spark, case):
     _same(PP.normalize_text(spark, data_dir), full.select("city", "id", normalize(F.col("tweet.text")).alias("normalized")))
     _same(PP.emoji_histogram(spark, data_dir), R.emoji_histogram(full, en))
     _same(PP.emoji_usage_by_city_day(spark, data_dir), R.emoji_usage_by_city_day(full, en))
-    _same(PP.lexicon_coverage(spark, data_dir), R.lexicon_coverage(full, en))
+    _same(PP.lexicon_coverage(spark, data_dir), R.lexicon_coverage(full, inp.lexicon()))
     _same(PP.mood_by_language(spark, data_dir), R.mood_by_language(full))
     _same(PP.approx_distinct_authors_daily(spark, data_dir), R.approx_distinct_authors_daily(full))
     _same(PP.late_arrival_report(spark, data_dir), R.late_arrival_report(full))
