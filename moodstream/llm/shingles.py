@@ -177,3 +177,28 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     named = cut_lineage(named, spark, "similar_documents", "named")
     smallest = named.where("_group is not null").groupBy("_group").agg(F.min("doc_id").alias("_least"))
     return named.join(smallest, "_group", "left").select("doc_id", "n_shingles", F.coalesce("_least", "doc_id").alias("component_id"))
+
+
+def without_similar(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+    """The rows, with all their columns, but only one of each group of similar documents: that with the smallest doc_id.
+
+    A row is told from others by its doc_id and text together, so an id may stand for several texts
+    or be null (null comes last).  Of rows that are equal in both, one stays.  Texts without words are
+    in no group and all stay.  See ``similar_documents`` for what is similar.
+    """
+    spark = docs.sparkSession
+    key, row = F.xxhash64("doc_id", "text"), f"{max(docs.columns, key=len)}_row"  # longer than any column of docs, so that no name clashes
+    grouped = similar_documents(docs.select(key.alias("doc_id"), "text"), words, percent).where("n_shingles > 0")
+    counted = grouped.groupBy(F.col("doc_id").alias(row), F.col("component_id").alias("_group")).agg(F.count("*").alias("_copies"))
+    members = counted.join(docs.select(key.alias(row), "doc_id").distinct(), row)
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.col(row).alias("row"))
+    groups = members.groupBy("_group").agg(F.min(order).alias("_first"), F.sum("_copies").alias("_rows")).where("_rows > 1")
+    first = F.col(row) == F.col("_first.row")
+    found = members.join(groups, "_group").where(~first | (F.col("_copies") > 1)).select(row, first.alias("_stays"))
+    found = cut_lineage(found, spark, "without_similar", "copies")
+
+    keyed, repeated = docs.withColumn(row, key), found.where("_stays")
+    kept = keyed.join(found, row, "left_anti")
+    if not repeated.isEmpty():  # equal rows share their key, so one of them is picked apart from the others
+        kept = kept.union(keyed.join(repeated, row, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(*docs.columns)
