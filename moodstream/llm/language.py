@@ -113,9 +113,13 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 400) -> LanguageF
     return LanguageFilters.build(languages, {x: typical.loc[typical["lang"] == x, "gram"].to_numpy(np.uint32) for x in languages})
 
 
+def _with_letters(texts: pa.Array) -> np.ndarray:
+    return np.array([any(map(str.isalpha, x or "")) for x in texts.to_pylist()], bool)
+
+
 def _predict(filters: LanguageFilters | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Language and score of each text."""
-    known = np.array([filters is not None and any(map(str.isalpha, x or "")) for x in texts.to_pylist()], bool)
+    known = _with_letters(texts) & (filters is not None)
     languages, scores = np.full(len(known), UNDETERMINED, object), np.zeros(len(known))
     if known.any():
         shares = filters.shares(texts)
@@ -143,11 +147,13 @@ def predict_languages(docs: DataFrame, filters: LanguageFilters | None) -> DataF
 
 
 def in_known_language(docs: DataFrame, filters: LanguageFilters | None) -> DataFrame:
-    """The rows, with all their columns, whose language can be told: those ``predict_languages`` does not call ``und``."""
-    model = docs.sparkSession.sparkContext.broadcast(filters)
+    """The rows, with all their columns, whose text is in a language.
+
+    Null texts and texts without any letter are in none.  Without a model all other texts stay.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, "text"):
-            yield batch.filter(pa.array(_predict(model.value, batch.column("text"))[0] != UNDETERMINED))
+            yield batch.filter(pa.array(_with_letters(batch.column("text"))))
 
     return docs.mapInArrow(keep, docs.schema)
