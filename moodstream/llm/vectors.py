@@ -1,8 +1,8 @@
 """Linking vectors that point in nearly the same direction.
 
-Each pass orders all vectors by a row of random hashes (on which side of random planes a vector
-lies) and compares every vector with its neighbours in that order.  Near vectors agree in most
-hashes, so each pass puts many of them side by side; a few passes connect all of them.
+Each pass groups the vectors by on which side of a few random planes they lie, and compares all
+members of a group.  Near vectors are seldom parted by a plane, so after enough passes every near
+pair has met, wherever it lies.  Without planes there is one group, and all pairs meet at once.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from moodstream.llm.blocks import compare_in_blocks
 from moodstream.llm.components import components
 from moodstream.session import cut_lineage
 
-_PLANES = 60
-_BLOCK = 2_000
+_MOST_PLANES = 24
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -33,81 +32,90 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def passes_needed(vectors: int, window: int, cosine: float, missed: float = 1e-4) -> int:
-    """Passes after which a pair at the threshold was never within a window with probability ``missed``.
+def passes_needed(planes: int, cosine: float, missed: float = 1e-4) -> int:
+    """Passes after which a pair at the threshold was always parted with probability ``missed``.
 
-    Two vectors at angle t lie on the same side of a random plane with probability 1 - t / pi, and
-    about log2(vectors / window) hashes must agree for them to stand within one window.
+    Two vectors at angle t lie on the same side of a random plane with probability 1 - t / pi.
     """
-    agree = (1 - math.acos(cosine) / math.pi) ** max(0.0, math.log2(max(1, vectors) / window))
-    return 1 if agree >= 1 else math.ceil(math.log(missed) / math.log(1 - agree))
+    together = (1 - math.acos(cosine) / math.pi) ** planes
+    return 1 if together >= 1 else math.ceil(math.log(missed) / math.log1p(-together))
 
 
-def _order_keys(rows: np.ndarray, which: int) -> np.ndarray:
-    """The signs of the projections on this pass's random directions, as one number per vector."""
-    planes = np.random.Generator(np.random.PCG64([which, rows.shape[1]])).standard_normal((rows.shape[1], _PLANES))
-    return (rows @ planes > 0) @ (1 << np.arange(_PLANES, dtype=np.int64)[::-1])
+def _sides(rows: np.ndarray, which: int, planes: int) -> np.ndarray:
+    """On which side of each of this pass's random planes the vectors lie, as one number per vector."""
+    normals = np.random.Generator(np.random.PCG64([which, rows.shape[1]])).standard_normal((rows.shape[1], planes))
+    return (rows @ normals > 0) @ (1 << np.arange(planes, dtype=np.int64)[::-1])
 
 
-def _linked_rows(rows: np.ndarray, cosine: float) -> np.ndarray:
-    """For each vector of a window the first one that links within the window lead to."""
-    alike = rows @ rows.T >= cosine
+def _grouped(vectors: DataFrame, passes: int, planes: int) -> DataFrame:
+    """Every vector once for each pass, with the group it is in; a group is of one pass and one vector length."""
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size in pc.unique(batch.column("size")).to_pylist():
+                same = batch.filter(pc.equal(batch.column("size"), size))
+                rows = _matrix(same.column("vector"))
+                for k in range(passes):
+                    groups = pa.array(((size << 16 | k) << _MOST_PLANES) + _sides(rows, k, planes))
+                    yield pa.RecordBatch.from_arrays([groups, *same.columns], ["group", *same.schema.names])
+
+    columns = vectors.select("size", "node", "vector", "one")
+    return columns.mapInArrow(group, f"group long, size int, node long, vector {dict(vectors.dtypes)['vector']}, one long")
+
+
+def _best_planes(vectors: DataFrame, cosine: float, window: int) -> int:
+    """The number of planes with the least work over all passes, from the true sizes of the groups in one pass.
+
+    More planes make smaller groups but need more passes.  Where vectors lie so densely that planes
+    hardly part them, or are few, that is none: all pairs are compared.
+    """
+    levels = [x for x in range(0, _MOST_PLANES + 1, 2) if passes_needed(x, cosine) < 1 << 16]
+    level = F.explode(F.array(*[F.struct(F.lit(x).alias("planes"), F.shiftright("group", _MOST_PLANES - x).alias("part")) for x in levels])).alias("level")
+    sizes = _grouped(vectors, 1, _MOST_PLANES).select(level).groupBy("level").agg(F.count("*").cast("double").alias("n"))
+    work = sizes.groupBy("level.planes").agg(F.sum(F.col("n") * (F.col("n") + window)).alias("work")).collect()
+    return min(((x["work"] * passes_needed(x["planes"], cosine), x["planes"]) for x in work), default=(0, 0))[1]
+
+
+def _linked_rows(alike: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric table of links the first row that they lead to."""
     np.fill_diagonal(alike, True)
-    first = np.arange(len(rows))
+    first = np.arange(len(alike))
     linked = np.flatnonzero(alike.sum(axis=1) > 1)
     alike = alike[np.ix_(linked, linked)]
     while len(linked):
-        least = np.where(alike, first[linked], len(rows)).min(axis=1)
+        least = np.where(alike, first[linked], len(first)).min(axis=1)
         if (least == first[linked]).all():
             break
         first[linked] = least
     return first
 
 
-def _neighbour_links(vectors: DataFrame, cosine: float, window: int, passes: int) -> DataFrame:
-    """Verified links (a, b) that connect all near vectors within ``window`` of each other in any pass."""
+def _near_links(vectors: DataFrame, cosine: float, window: int, planes: int) -> DataFrame:
+    """Verified links (a, b) that connect all near vectors which share a group in any pass."""
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for size in pc.unique(batch.column("size")).to_pylist():
-                same = batch.filter(pc.equal(batch.column("size"), size))
-                rows = _matrix(same.column("vector"))
-                for k in range(passes):
-                    which = pa.array(np.full(len(rows), k, np.int32))
-                    order = pa.array(_order_keys(rows, k))
-                    yield pa.RecordBatch.from_arrays(
-                        [same.column("size"), which, order, same.column("node"), same.column("vector")],
-                        ["size", "pass", "order", "node", "vector"],
-                    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if before is None else pa.concat_tables([before, table])
-            before = table.slice(max(0, len(table) - window))  # windows reach across batches
-            series = np.stack([table.column("size").to_numpy(), table.column("pass").to_numpy()], 1)
-            starts = [0, *(np.flatnonzero((series[1:] != series[:-1]).any(axis=1)) + 1), len(table)]
-            for start, end in zip(starts[:-1], starts[1:], strict=True):
-                nodes, rows = table.column("node").to_numpy()[start:end], _matrix(table.column("vector").slice(start, end - start))
-                for at in range(0, len(rows), window):
-                    part = nodes[at : at + 2 * window]
-                    first = _linked_rows(rows[at : at + 2 * window], cosine)
-                    found = first != np.arange(len(part))
-                    yield pa.RecordBatch.from_arrays([pa.array(part[found]), pa.array(part[first[found]])], ["a", "b"])
-
-    parts = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    keyed = vectors.select("size", "node", "vector").mapInArrow(keys, f"size int, pass int, order long, node long, vector {dict(vectors.dtypes)['vector']}")
-    ordered = keyed.repartitionByRange(parts, "size", "pass", "order").sortWithinPartitions("size", "pass", "order")
-    return ordered.mapInArrow(compare, "a long, b long")
-
-
-def near_vectors(embeddings: DataFrame, cosine: float = 0.9, window: int = 256) -> DataFrame:
+    def compare(left: pa.Table, right: pa.Table | None) -> Iterator[pa.Table]:
+        nodes, rows = left.column("node").to_numpy(), _matrix(left.column("vector"))
+        if right is None:
+            alike = rows @ rows.T >= cosine
+        else:
+            n, nodes = len(nodes), np.r_[nodes, right.column("node").to_numpy()]
+            alike = np.zeros((len(nodes), len(nodes)), bool)
+            alike[:n, n:] = rows @ _matrix(right.column("vector")).T >= cosine
+            alike[n:, :n] = alike[:n, n:].T
+        first = _linked_rows(alike)
+        found = first != np.arange(len(nodes))
+        yield pa.table({"a": nodes[found], "b": nodes[first[found]]})
+
+    return compare_in_blocks(_grouped(vectors, passes_needed(planes, cosine), planes), "group", "node", "one", window, compare, ["a", "b"])
+
+
+def near_vectors(embeddings: DataFrame, cosine: float = 0.9, window: int = 2_000) -> DataFrame:
     """Links vectors whose cosine similarity is ``cosine`` or more, in double precision.
 
     One row per input row: vec_id, n_links (other vectors it is linked with directly), component_id
     (the smallest vec_id that links lead to, itself included) and kept (true for that vector).
 
+    About ``window`` vectors are compared with as many others at a time; the result does not depend on it.
     The passes find the connected groups; then all members of each group are compared, so the
     link counts are complete however large a group is.  Equal vectors are one vector with a
     count from the start.  Vectors that are null, empty, zero or hold a null or non-finite
@@ -120,8 +128,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9, window: int = 256)
     usable = F.col("vec_id").isNotNull() & ~unusable & F.exists("embedding", lambda x: x != 0)
     vectors = rows.where(usable).groupBy(F.col("embedding").alias("vector")).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     vectors = cut_lineage(vectors.withColumn("size", F.size("vector")).withColumn("one", F.lit(1).cast("long")), spark, "near_vectors", "vectors")
-    passes = passes_needed(vectors.count(), window, cosine)
-    groups = components(_neighbour_links(vectors, cosine, window, passes))
+    groups = components(_near_links(vectors, cosine, window, _best_planes(vectors, cosine, window)))
 
     def count(left: pa.Table, right: pa.Table | None) -> Iterator[pa.Table]:
         a, b = left, left if right is None else right
@@ -134,7 +141,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9, window: int = 256)
             yield pa.table({"node": b.column("node"), "links": alike.T @ a.column("copies").to_numpy()})
 
     members = cut_lineage(vectors.join(groups, "node"), spark, "near_vectors", "groups")
-    links = compare_in_blocks(members, "component", "node", "one", _BLOCK, count, ["node", "links"])
+    links = compare_in_blocks(members, "component", "node", "one", window, count, ["node", "links"])
     found = vectors.join(groups, "node", "left").join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     found = found.select("vector", F.coalesce("links", F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "vec_id")

@@ -113,6 +113,20 @@ def test_near_vectors(spark):
         assert (x.n_links, x.component_id, x.kept) == (sum(x.vec_id in pair for pair in links), label[x.vec_id], label[x.vec_id] == x.vec_id)
 
 
+def test_near_vectors_with_more_partitions_than_windows(spark):
+    choose = np.random.default_rng(8)
+    one = choose.standard_normal((100, 32))
+    rows = [(i, x.tolist()) for i, x in enumerate(np.concatenate([one, one + choose.standard_normal((100, 32)) * 0.2]))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        found = near_vectors(vectors).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {(x.vec_id, x.n_links, x.component_id) for x in found} == {(i, 1, i % 100) for i in range(200)}
+
+
 def test_fingerprints(docs, texts):
     rows = {x.doc_id: x for x in fingerprints(docs).collect()}
     order = sorted(rows, reverse=True)
