@@ -15,7 +15,7 @@ from moodstream.llm.merkle import fingerprints
 from moodstream.llm.shingles import similar_documents
 from moodstream.llm.spans import repeated_passages, without_repeated_passages
 from moodstream.llm.trie import similar_sets
-from moodstream.llm.vectors import near_vectors
+from moodstream.llm.vectors import _near_links, near_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -127,6 +127,28 @@ def test_near_vectors_with_more_partitions_than_windows(spark):
     assert {(x.vec_id, x.n_links, x.component_id) for x in found} == {(i, 1, i % 100) for i in range(200)}
 
 
+def test_isolated_pairs_in_a_dense_cone_are_found(spark):
+    choose = np.random.default_rng(9)
+
+    def directions(n: int) -> np.ndarray:
+        x = np.c_[np.zeros(n), choose.standard_normal((n, 255))]
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    apart = directions(1000)  # any two vectors of the cone have a cosine near 0.8, those of a pair 0.90 to 0.92
+    share = choose.uniform(0.52, 0.6, (200, 1))
+    near = share * apart[:200] + np.sqrt(1 - share**2) * directions(200)
+    cone = np.eye(1, 256) * 0.8**0.5 + np.concatenate([apart, near]) * 0.2**0.5
+    unit = cone / np.linalg.norm(cone, axis=1, keepdims=True)
+    links = np.argwhere(np.triu(unit @ unit.T >= 0.9, 1)).tolist()
+    assert len(links) > 150
+    label = smallest_reachable(links, [*range(len(cone))])
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(cone)], "vec_id long, embedding array<double>")
+    assert {x.vec_id: x.component_id for x in near_vectors(rows, window=16).collect()} == label
+    vectors = rows.selectExpr("size(embedding) size", "vec_id node", "embedding vector", "1L one")
+    found = {tuple(sorted(x)) for x in _near_links(vectors, 0.9, window=100, planes=6).collect()}
+    assert found == {*map(tuple, links)}
+
+
 def test_fingerprints(docs, texts):
     rows = {x.doc_id: x for x in fingerprints(docs).collect()}
     order = sorted(rows, reverse=True)
