@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrays import byte_slices, text_buffer
-from moodstream.llm.sampling import in_sample
+from moodstream.llm.sampling import fold, in_sample
+from moodstream.session import cut_lineage
 
 UNDETERMINED = "und"
 _BITS = 20
@@ -82,15 +83,19 @@ class LanguageFilters:
         return np.clip((shares - self.by_chance) / (1 - self.by_chance), 0, 1)
 
 
+def _labelled_sample(docs: DataFrame, texts_per_language: int) -> DataFrame:
+    labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
+    return labelled.join(F.broadcast(sizes), "lang").where(in_sample("doc_id", F.col("rows"), texts_per_language)).drop("rows")
+
+
 def learn_languages(docs: DataFrame, texts_per_language: int = 400) -> LanguageFilters | None:
     """Filters of the n-grams typical of each non-null ``lang``, from about ``texts_per_language`` texts each.
 
     An n-gram counts for a language if it was seen there more than once, at a quarter or more of the
     rate of the language where it is most frequent.  Without any labelled text there is no model.
     """
-    labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
-    sample = labelled.join(F.broadcast(sizes), "lang").where(in_sample("doc_id", F.col("rows"), texts_per_language))
+    sample = _labelled_sample(docs, texts_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, "text"):
@@ -113,6 +118,29 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 400) -> LanguageF
     return LanguageFilters.build(languages, {x: typical.loc[typical["lang"] == x, "gram"].to_numpy(np.uint32) for x in languages})
 
 
+def least_scores(docs: DataFrame, texts_per_language: int = 400) -> dict[str, float]:
+    """For each labelled language half the median score of its texts, and 0.05 at least.
+
+    Each half of a sample is scored with filters learned from the other half, so every language is
+    measured on texts that its filter has not seen; a language with few texts gets a low limit.
+    """
+    sample = cut_lineage(_labelled_sample(docs, texts_per_language), docs.sparkSession, "least_scores", "sample")
+    found: dict[str, list[float]] = {}
+    for half in (0, 1):
+        filters = learn_languages(sample.where(fold("text", 2) != half), texts_per_language)
+
+        def score(batches: Iterator[pa.RecordBatch], filters: LanguageFilters | None = filters) -> Iterator[pa.RecordBatch]:
+            places = {x: i for i, x in enumerate(filters.languages if filters else [])}
+            for batch in byte_slices(batches, "text"):
+                shares = filters.shares(batch.column("text")) if filters else None
+                own = [shares[i, places[x]] if x in places else 0.0 for i, x in enumerate(batch.column("lang").to_pylist())]
+                yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(own, pa.float64())], ["lang", "score"])
+
+        for row in sample.where(fold("text", 2) == half).select("text", "lang").mapInArrow(score, "lang string, score double").collect():
+            found.setdefault(row.lang, []).append(row.score)
+    return {language: max(0.05, float(np.median(x)) / 2) for language, x in found.items()}
+
+
 def _with_letters(texts: pa.Array) -> np.ndarray:
     return np.array([any(map(str.isalpha, x or "")) for x in texts.to_pylist()], bool)
 
@@ -146,14 +174,25 @@ def predict_languages(docs: DataFrame, filters: LanguageFilters | None) -> DataF
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, filters: LanguageFilters | None) -> DataFrame:
+def in_known_language(docs: DataFrame, filters: LanguageFilters | None, least: dict[str, float] | None = None) -> DataFrame:
     """The rows, with all their columns, whose text is in a language.
 
-    Null texts and texts without any letter are in none.  Without a model all other texts stay.
+    Null texts and texts without any letter are in none.  With a model and the ``least_scores`` of its
+    languages, neither are texts that score too low for every language: letters at random, encoded data
+    and languages never learned.  A short text's score says little, so its limit is lower by 2 / sqrt(n)
+    for n n-grams.
     """
+    limits = np.array([least.get(x, 0.0) for x in filters.languages]) if filters and least else None
+    model = docs.sparkSession.sparkContext.broadcast((filters, limits))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters, limits = model.value
         for batch in byte_slices(batches, "text"):
-            yield batch.filter(pa.array(_with_letters(batch.column("text"))))
+            texts = batch.column("text")
+            kept = _with_letters(texts)
+            if limits is not None:
+                grams = np.maximum(np.diff(text_buffer(texts)[1]) - 3, 1)
+                kept &= (filters.shares(texts) >= limits - 2 / np.sqrt(grams)[:, None]).any(axis=1)
+            yield batch.filter(pa.array(kept))
 
     return docs.mapInArrow(keep, docs.schema)
