@@ -29,7 +29,9 @@ _HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hi
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 _RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
-_HIDDEN = {"head", "script", "style", "template", "title", "iframe", "noembed", "noframes", "noscript", "datalist", "audio", "video", "canvas", "object", "svg", "math", "select", "textarea"}
+_HIDDEN = {"head", "script", "style", "template", "title", "iframe", "noembed", "noframes", "noscript", "datalist", "audio", "video", "canvas", "object"}
+#: Parts of drawings and formulas that are not drawn.
+_NOT_DRAWN = {"desc", "metadata", "defs", "symbol", "clippath", "mask", "pattern", "marker", "annotation", "annotation-xml"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "dl", "table", "figure"}
 _BLOCKS = _PARAGRAPHS | {
@@ -43,6 +45,7 @@ _CLOSES = {
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
@@ -50,6 +53,10 @@ _CLOSES = {
     "body": ({"head"}, set()),
 }
 _TABLE_PARTS = {"table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
+#: Where only parts of a table may stand, and what else may.
+_TABLE_CONTEXT = {"table", "colgroup", "thead", "tbody", "tfoot", "tr"}
+_IN_TABLE = _TABLE_PARTS - {"table"} | {"colgroup", "col", "form", "script", "style", "template"}
+_IN_HEAD = {"base", "link", "meta", "title", "noscript", "noframes", "style", "script", "template"}
 _SCOPES = {"table", "td", "th", "caption", "html", "body"}
 
 
@@ -87,11 +94,25 @@ def parse_html(html: str) -> Element:
             open_names.subtract(x.name for x in open_elements[found:])
             del open_elements[found:]
 
+    def add(child: Element | str) -> None:
+        """Puts a child into the innermost open element; what cannot stand in a table goes before it."""
+        stray = child.strip(" \t\n\r\f") if isinstance(child, str) else child.name not in _IN_TABLE
+        if stray and open_elements[-1].name == "head" and (isinstance(child, str) or child.name not in _IN_HEAD):
+            close({"head"}, set())
+        i = len(open_elements) - 1
+        if stray and open_elements[i].name in _TABLE_CONTEXT:
+            while i and open_elements[i].name in _TABLE_CONTEXT - {"table"}:
+                i -= 1
+            if i and open_elements[i].name == "table":
+                open_elements[i - 1].children.insert(-1, child)  # an open table is its parent's last child
+                return
+        open_elements[-1].children.append(child)
+
     while at < len(html):
         tag = _MARKUP.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
         if text:
-            open_elements[-1].children.append(unescape(text))
+            add(unescape(text))
         if not tag:
             break
         at = tag.end()
@@ -100,27 +121,37 @@ def parse_html(html: str) -> Element:
             continue
         if tag["end"]:
             if name == "p" and not open_names["p"]:
-                open_elements[-1].children.append(Element("p"))  # browsers make an empty paragraph of it
+                add(Element("p"))  # browsers make an empty paragraph of it
             close({name}, ({"table"} if name in _TABLE_PARTS else _SCOPES) - {name}, nearest=True)
             continue
         if name in _CLOSES:
             close(*_CLOSES[name])
         if name in _BLOCKS:
             close({"p", "head"}, _SCOPES)
+        if name == "table" and open_elements[-1].name in _TABLE_CONTEXT:
+            close({"table"}, set(), nearest=True)
+        if name in _IN_TABLE & (_TABLE_PARTS | {"colgroup"}) and open_names["table"]:
+            while open_elements[-1].name not in _TABLE_PARTS:  # stray content ends where the table goes on
+                open_names[open_elements.pop().name] -= 1
         if name in ("td", "th") and open_elements[-1].name in _TABLE_PARTS - {"tr"}:
             row = Element("tr")
             open_elements[-1].children.append(row)
             open_elements.append(row)
             open_names["tr"] += 1
         attributes = {k.lower(): unescape(a or b or c) for k, a, b, c in _ATTRIBUTE.findall(tag["rest"])} if tag["rest"].strip(" /\n\t\r") else {}
+        drawn = open_names["svg"] or open_names["math"]
+        if drawn and name in _NOT_DRAWN:
+            attributes["hidden"] = ""
         element = Element(name, attributes)
-        open_elements[-1].children.append(element)
+        in_table = name == "form" and open_elements[-1].name in _TABLE_CONTEXT
+        add(element)
         if name in _RAW:
             end = re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE).search(html, at)
-            element.children.append(html[at : end.start() if end else len(html)])
+            text = html[at : end.start() if end else len(html)]
+            element.children.append(unescape(text).removeprefix("\n") if name == "textarea" else text)
             at = end.end() if end else len(html)
             at = html.find(">", at) + 1 or len(html)
-        elif name not in _VOID:
+        elif name not in _VOID and not in_table and not ((drawn or name in ("svg", "math")) and tag["rest"].endswith("/")):
             open_elements.append(element)
             open_names[name] += 1
             at += name == "pre" and html.startswith("\n", at)
@@ -198,6 +229,16 @@ def _table(table: Element, depth: int) -> list[str]:
     return lines + ["  ".join((cell[0] if cell else "").ljust(widths[i]) for i, cell in enumerate(row)).rstrip() for row in rows]
 
 
+def _options(select: Element) -> list[str]:
+    """The options that a closed menu (the chosen one) or an open list (all) shows."""
+    options = [*_descendants(select, {"option"}, {"optgroup"})]
+    size = select.attributes.get("size", "")
+    if "multiple" not in select.attributes and not (re.fullmatch(r"\d{1,9}", size, re.ASCII) and int(size) > 1):
+        chosen = [x for x in options if "selected" in x.attributes][-1:]
+        options = chosen or [x for x in options if "disabled" not in x.attributes][:1]
+    return [x.attributes.get("label") or " ".join(render(x)) for x in options]
+
+
 def _list(items: Element, depth: int) -> Iterator[str]:
     """List items with their marks; further lines of an item stand under its text."""
     start = items.attributes.get("start", "1")
@@ -235,6 +276,11 @@ def render(element: Element, depth: int = 0) -> list[str]:
             out.text(child.attributes.get("alt", ""))
         elif child.name == "input" and child.attributes.get("type", "").lower() in ("submit", "button", "reset"):
             out.text(child.attributes.get("value", ""))
+        elif child.name == "select":
+            for i, option in enumerate(_options(child)):
+                if i:
+                    out.end_line()
+                out.text(option)
         elif depth < 50 and child.name in ("table", "ul", "ol", "menu", "dir"):
             nested = child.name != "table" and element.name == "li"
             edge = out.end_line if nested else out.blank_line
@@ -242,10 +288,10 @@ def render(element: Element, depth: int = 0) -> list[str]:
             out.add(_table(child, depth + 1) if child.name == "table" else [*_list(child, depth + 1)])
             edge()
         else:
-            edge = out.blank_line if child.name in _PARAGRAPHS else out.end_line if child.name in _BLOCKS or child.name == "hr" else None
+            edge = out.blank_line if child.name in _PARAGRAPHS else out.end_line if child.name in _BLOCKS or child.name in ("hr", "text") else None
             if edge:
                 edge()
-            waiting.append((child.children, 0, as_is or child.name == "pre", edge))
+            waiting.append((child.children, 0, as_is or child.name in ("pre", "textarea"), edge))
     out.end_line()
     return out.lines
 

@@ -100,6 +100,26 @@ def test_page_layout():
     assert page_text(html) == "One\n\ntwo bold\nline\n\n- x\n- y\n  1. a\n\nName    N\nlonger  12\n\nend"
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<table><form><tr><td>a<td>b</form><tr><td>c</table>d", "a  b\nc\n\nd"),
+        ("x<table>one<tr><b>two</b><td>a</td>three</tr><div>four</div><tr><td>b</table>y", "xonetwothree\nfour\n\na\nb\n\ny"),
+        ("<table><tr><td>a<table><tr><td>b</table>c</table>", "a\n\nb\n\nc"),
+        ("<table><colgroup><col><tr><td>a</table>", "a"),
+        ("<head><title>no</title><meta name=x>\nshown <b>too</b><p>end", "shown too\n\nend"),
+        ("<head><style>no</style><span>shown</span></head> x", "shown x"),
+        ("<textarea>\na &amp; b\n  c</textarea>", "a & b\n  c"),
+        ("<select><option>a<option selected>b<option>c</select> <select><option disabled>d<optgroup label=no><option>e</select>", "b e"),
+        ("<select multiple><option>a<option>b</select>", "a\nb"),
+        ("<svg><title>no</title><defs/><path d='x'/><text>a</text><desc>no</desc><text>b</text></svg>", "a\nb"),
+        ("<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math> end", "x=1 end"),
+    ],
+)
+def test_all_visible_text_is_given(html, text):
+    assert page_text(html) == text
+
+
 def test_broken_pages_never_fail(spark):
     pages = ["", "<", "<a title='x", "<script>x", "<!--", "</p></b>x", "<td>a<td>b", "<div>" * 5000 + "deep", "<ul><li>" * 500 + "deep"]
     table = spark.createDataFrame([(i, None, x) for i, x in enumerate(pages)] + [(None, "u", None)], "page_id long, url string, html string")
