@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.llm.bpe import round_trip_digests
 from moodstream.llm.html_text import extract_text
 from moodstream.llm.language import learn_languages, predict_languages
 from moodstream.llm.merkle import fingerprints
+from moodstream.llm.mixing import mix_sources, words_taken
 from moodstream.llm.packing import pack_documents
 from moodstream.llm.sampling import fold
 from moodstream.llm.shingles import similar_documents
@@ -89,3 +90,11 @@ def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words or more that occur elsewhere too."""
     found = repeated_passages(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256", "passages")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a training mix takes whose sources weigh 1, 2, 3, 1, 2, ... in the order of their names."""
+    docs = _table(spark, data_dir, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weights = docs.select("source").distinct().withColumn("weight", place % 3 + 1)
+    return words_taken(*mix_sources(docs, weights)).select("doc_id", "size", "source_size", "target", "taken")
