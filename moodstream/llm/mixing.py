@@ -18,6 +18,8 @@ from moodstream.session import cut_lineage
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SLICE_ROWS = 1 << 16
+#: Fewer documents than this can be longer than 1 / _LONG of their source.
+_LONG = 100
 
 
 def word_count(text: str) -> Column:
@@ -72,6 +74,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_repeats: int = 3, seed
     first time the document is taken), finish (its virtual time) and position (words before it in the mix).
     The mix has as many words as all documents, less what the document at the cut would exceed.
 
+    A queue starts with the documents that hold over 1 % of their source's words, the longest first, so that
+    the cut seldom falls on one of them and sources come close to their targets; the others are shuffled.
+    Documents longer than their source's whole target come last.
+
     ``docs`` has doc_id, text and source, ``weights`` source and weight.  Null and empty texts have size 0
     and null is a source like any other.  The order of a source depends on doc_id and size only, so the same documents
     always give the same mix; repeated rows are documents of their own.  Other columns are not read.
@@ -82,9 +88,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_repeats: int = 3, seed
     named = sized.join(targets.withColumnRenamed("source", "_source"), sized.source.eqNullSafe(F.col("_source"))).drop("_source", "weight")
 
     rows, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    bits = max(1, (most_repeats * rows // _SLICE_ROWS).bit_length())
-    place = F.xxhash64(F.lit(seed), "doc_id", "size")
-    queued = named.where("size > 0 and target > 0").withColumn("_place", place).withColumn("_slice", F.shiftrightunsigned("_place", 64 - bits))
+    slices = max(most_repeats * rows // _SLICE_ROWS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bits = slices.bit_length()  # the mix does not depend on the number of slices
+    shuffled, long = F.xxhash64(F.lit(seed), "doc_id", "size"), F.col("size") * _LONG > F.col("source_size")
+    queued = named.where("size > 0 and target > 0").withColumn("_place", F.when(long, -F.col("size")).otherwise(shuffled))
+    never = F.col("size") > F.col("target")
+    queued = queued.withColumn("_slice", F.when(never, 1 << bits).when(long, -1).otherwise(F.shiftrightunsigned(shuffled, 64 - bits)))
     queued = _running_sum(queued, "size", ["number"], "_slice", ["_place", "doc_id", "row"], "sent")
     queued = cut_lineage(queued.select("row", "doc_id", "size", "number", "source_size", "target", "sent"), spark, "mix_sources", "queues")
 
