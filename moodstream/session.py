@@ -8,9 +8,14 @@ never overwrite each other and executors on any host can read what was written.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+#: Folders that this process made under the shared folder and has not removed, oldest first.
+_made: list[str] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext).
@@ -35,7 +40,37 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/moodstream/{job}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/moodstream/{job}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that ``run_folder`` named in this process; any other path is refused."""
+    _made.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def scratch_folders(spark: SparkSession) -> Iterator[None]:
+    """Removes, at the end, every folder made inside.  Results that read them must have been written elsewhere by then."""
+    before = set(_made)
+    try:
+        yield
+    finally:
+        for path in [x for x in _made if x not in before]:
+            remove_folder(spark, path)
+
+
+def small_arrow_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Lowers the session's Arrow batches to ``rows`` rows.
+
+    With whole documents in each row, Spark's default of 10,000 takes hundreds of megabytes of every executor.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
 
 
 def cut_lineage(df, spark: SparkSession, job: str, name: str):
