@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 _U64 = 2**64
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 18
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,6 +18,9 @@ from moodstream.llm.tokens import shared_file
 #: How a text is split before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that the pattern above would follow back letter by letter, until it runs out of stack.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 _CHUNK_CHARS = 50_000
 _codecs: dict[int, "ByteBpe"] = {}
 
@@ -28,17 +32,38 @@ class ByteBpe:
         import tiktoken
 
         self._encoding = tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens)
+        self._unsplit: tiktoken.Encoding | None = None
+        self._ranks = ranks
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of a text (none for null); long texts go to the library in chunks cut at safe places.
 
-        Strings of special tokens become those tokens, if the vocabulary has any.
+        Strings of special tokens become those tokens, if the vocabulary has any.  White space up to its last
+        sign is one match of the split pattern, or all of it at the end of the text; where it is very long, it is
+        merged without the pattern.
         """
+        text, done = text or "", 0
+        ids: list[int] = []
+        for space in _LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            ids += self._encode_part(text[done : space.start()]) + self._merge(text[space.start() : end])
+            done = end
+        return ids + self._encode_part(text[done:])
+
+    def _encode_part(self, text: str) -> list[int]:
         ids: list[int] = []
-        for chunk in split_chunks(text or "", _CHUNK_CHARS):
+        for chunk in split_chunks(text, _CHUNK_CHARS):
             ids += self._encoding.encode(chunk, allowed_special="all")
         return ids
 
+    def _merge(self, piece: str) -> list[int]:
+        """The ids of one match of the pattern."""
+        if self._unsplit is None:
+            import tiktoken
+
+            self._unsplit = tiktoken.Encoding("unsplit", pat_str=r"(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+        return self._unsplit.encode_ordinary(piece)
+
     def decode(self, ids: list[int]) -> bytes:
         """The bytes behind ids; a single id may hold part of a character, so no text is made here."""
         return self._encoding.decode_bytes(ids)

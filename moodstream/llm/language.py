@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrays import byte_slices, text_buffer
+from moodstream.llm.filtering import where_text
 from moodstream.llm.sampling import fold, in_sample
 from moodstream.session import cut_lineage
 
@@ -185,14 +186,12 @@ def in_known_language(docs: DataFrame, filters: LanguageFilters | None, least: d
     limits = np.array([least.get(x, 0.0) for x in filters.languages]) if filters and least else None
     model = docs.sparkSession.sparkContext.broadcast((filters, limits))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def accept(texts: pa.Array) -> np.ndarray:
         filters, limits = model.value
-        for batch in byte_slices(batches, "text"):
-            texts = batch.column("text")
-            kept = _with_letters(texts)
-            if limits is not None:
-                grams = np.maximum(np.diff(text_buffer(texts)[1]) - 3, 1)
-                kept &= (filters.shares(texts) >= limits - 2 / np.sqrt(grams)[:, None]).any(axis=1)
-            yield batch.filter(pa.array(kept))
-
-    return docs.mapInArrow(keep, docs.schema)
+        kept = _with_letters(texts)
+        if limits is not None:
+            grams = np.maximum(np.diff(text_buffer(texts)[1]) - 3, 1)
+            kept &= (filters.shares(texts) >= limits - 2 / np.sqrt(grams)[:, None]).any(axis=1)
+        return kept
+
+    return where_text(docs, accept)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrays import NON_ALPHANUMERIC, Words, byte_slices, mix
+from moodstream.llm.filtering import where_text
 from moodstream.llm.sampling import in_sample
 
 _BITS = 20
@@ -151,9 +152,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The rows, with all their columns, whose text scores below the threshold."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in byte_slices(batches, "text"):
-            yield batch.filter(pa.array(shared.value.scores(batch.column("text")) < threshold))
-
-    return docs.mapInArrow(keep, docs.schema)
+    return where_text(docs, lambda texts: shared.value.scores(texts) < threshold)

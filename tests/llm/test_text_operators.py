@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from moodstream.llm.bpe import byte_bpe, decode_ids, encode_texts, round_trip_digests
+from moodstream.llm.bpe import SPLIT_PATTERN, byte_bpe, decode_ids, encode_texts, round_trip_digests
 from moodstream.llm.html_text import extract_text, page_text
 from moodstream.llm.language import in_known_language, learn_languages, predict_languages
 from moodstream.llm.packing import SequencePlan, pack_documents
@@ -63,8 +63,32 @@ def test_bpe_round_trip(odd_docs):
     file = vocabulary("byte_bpe_multi_50k.tiktoken")
     for row in decode_ids(encode_texts(odd_docs, file), file).collect():
         assert bytes(row.data) == ("" if row.doc_id is None else ODD[row.doc_id]).encode()
+    import base64
+
+    import tiktoken
+
+    with open(file, "rb") as f:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    library = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for row in round_trip_digests(odd_docs, file).collect():
-        assert row.decoded_sha256 == hashlib.sha256(("" if row.doc_id is None else ODD[row.doc_id]).encode()).hexdigest()
+        text = "" if row.doc_id is None else ODD[row.doc_id]
+        ids = library.encode_ordinary(text)
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+        assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_very_long_white_space():
+    from tokenizers import Tokenizer
+
+    with open(vocabulary("byte_bpe_50k.json"), "rb") as f:
+        file = f.read()
+    library, codec, choose = Tokenizer.from_buffer(file), byte_bpe(file), random.Random(9)
+    for n in (9_999, 10_000, 10_001, 30_000):
+        for space in (" " * n, "\n" * n, "".join(choose.choices(" \n\t　\xa0", k=n))):
+            for text in (space, space + "a", "ab" + space + ".", "x " + space + "\x1c" + space + "y"):
+                assert codec.encode(text) == library.encode(text, add_special_tokens=False).ids
+    text = " " * 2_000_000 + "a" + "\n" * 2_000_000 + "b" + "".join(choose.choices(" \n\t", k=2_000_000)) + "c"
+    assert codec.decode(codec.encode(text)).decode() == text
 
 
 def test_languages_on_texts_made_up_for_this(spark):
