@@ -20,7 +20,7 @@ from moodstream.functions.binary import (
     utf8_bytes,
     utf8_text,
 )
-from moodstream.functions.dates import ms_to_timestamp
+from moodstream.functions.dates import ms_to_timestamp, utc_day
 from moodstream.schema import FAMILIES, LONG_QUALIFIERS, is_long_field
 
 CELL_KEY = ["city", "row_key", "family", "qualifier"]
@@ -40,12 +40,6 @@ def latest_cells(cells: DataFrame, by_row: bool = False) -> DataFrame:
     )
 
 
-def stale_versions(cells: DataFrame) -> DataFrame:
-    """Per city, the number of cell versions that are not the latest of their cell."""
-    per_cell = cells.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("n"))
-    return per_cell.groupBy("city").agg(F.sum(F.col("n") - 1).cast("bigint").alias("stale_versions"))
-
-
 def _row_window():
     return Window.partitionBy(*ROW_KEY)
 
@@ -74,7 +68,11 @@ def rekey_rows(latest: DataFrame) -> DataFrame:
     Output: (city, row_key, family, qualifier, version, value); a moved cell keeps its
     version.
     """
-    planned = rekey_plan(latest)
+    return move_rows(rekey_plan(latest))
+
+
+def move_rows(planned: DataFrame) -> DataFrame:
+    """Carries out a :func:`rekey_plan`."""
     moved = F.col("new_key").isNotNull()
     target = planned.select(
         "city",
@@ -99,17 +97,25 @@ def retype_values(latest: DataFrame) -> DataFrame:
     return latest.select(*CELL_KEY, "version", retype_value(F.col("qualifier"), F.col("value")).alias("value"))
 
 
-def repair(cells: DataFrame) -> DataFrame:
-    """Re-key, then re-type: the latest cells of the repaired store.
+def plan_repair(cells: DataFrame) -> DataFrame:
+    """The latest cells with the key that each row moves to, from which :func:`repair` and :func:`repair_report` follow.
+
+    Write it first where both are wanted, so that the store is read and reduced once.
+    """
+    return rekey_plan(latest_cells(cells, by_row=True))
+
+
+def repair(planned: DataFrame) -> DataFrame:
+    """Re-key, then re-type: the latest cells of the repaired store, with ``retyped`` for values that changed.
 
     Re-keying reads ``tweet:id`` as text, so it must run before the ids become binary.
     """
-    return retype_values(rekey_rows(latest_cells(cells, by_row=True)))
+    value = retype_value(F.col("qualifier"), F.col("value"))
+    return move_rows(planned).select(*CELL_KEY, "version", value.alias("value"), (value != F.col("value")).alias("retyped"))
 
 
-def repair_report(cells: DataFrame) -> DataFrame:
+def repair_report(planned: DataFrame, repaired: DataFrame) -> DataFrame:
     """Per city: rows scanned, rows re-keyed, long-keyed rows skipped, rows retyped."""
-    planned = rekey_plan(latest_cells(cells, by_row=True))
     rows = planned.groupBy(*ROW_KEY).agg(
         F.max(F.col("new_key").isNotNull()).alias("moved"),
         F.max(F.octet_length("row_key") > 10).alias("long_key"),
@@ -119,9 +125,7 @@ def repair_report(cells: DataFrame) -> DataFrame:
         F.count_if("moved").alias("rekeyed"),
         F.count_if(F.col("long_key") & ~F.col("moved")).alias("skipped"),
     )
-    moved_latest = rekey_rows(planned.drop("new_key"))  # same plan, the exchange is reused
-    changed = moved_latest.where(retype_value(F.col("qualifier"), F.col("value")) != F.col("value"))
-    retyped = changed.select(*ROW_KEY).distinct().groupBy("city").agg(F.count(F.lit(1)).alias("retyped"))
+    retyped = repaired.where("retyped").select(*ROW_KEY).distinct().groupBy("city").agg(F.count(F.lit(1)).alias("retyped"))
     return scan.join(retyped, "city", "left").select(
         "city", "scanned", "rekeyed", "skipped", F.coalesce("retyped", F.lit(0)).cast("bigint").alias("retyped")
     )
@@ -177,29 +181,55 @@ def city_level_scan(cells: DataFrame) -> DataFrame:
     )
 
 
+def mood_history(cells: DataFrame) -> DataFrame:
+    """(city, day, rows, level_sum): what :func:`city_level_scan` would have given at the end of each day with writes.
+
+    A row's creation time and level hold from the day they were written until overwritten.  Each change of a row
+    enters the day's balance, and the balances are added up over the days, so no day's store is ever rebuilt.
+    """
+    day = utc_day(F.col("version")).alias("day")
+    created, level = _cell_is("tweet", "created_at"), _cell_is("feeling", "level")
+    written = cells.where(created | level).groupBy(*ROW_KEY, day).agg(*[
+        F.max_by(F.when(which, F.struct("value")), F.when(which, F.col("version"))).alias(name) for which, name in ((created, "created"), (level, "level"))
+    ])
+    so_far = Window.partitionBy(*ROW_KEY).orderBy("day")
+    values = [decode_long_cell(F.last(name, ignorenulls=True).over(so_far)["value"]) for name in ("created", "level")]
+    state = written.select(*ROW_KEY, "day", F.when(values[0].isNotNull(), values[1]).alias("now")).withColumn("was", F.lag("now").over(so_far))
+    changes = state.select(
+        "city",
+        "day",
+        (F.col("now").isNotNull().cast("long") - F.col("was").isNotNull().cast("long")).alias("rows"),
+        (F.coalesce("now", F.lit(0)) - F.coalesce("was", F.lit(0))).alias("level_sum"),
+    )
+    days = cells.select("city", day).distinct().select("*", F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("level_sum"))
+    balance = changes.union(days).groupBy("city", "day").agg(F.sum("rows").alias("rows"), F.sum("level_sum").alias("level_sum"))
+    until = Window.partitionBy("city").orderBy("day")
+    return balance.select("city", "day", *[F.sum(x).over(until).alias(x) for x in ("rows", "level_sum")])
+
+
 def integrity_report(cells: DataFrame) -> DataFrame:
-    """Per city: key kinds, encodings of latest long cells and stale versions."""
-    keys = cells.select(*ROW_KEY).distinct()
-    key_kinds = keys.groupBy("city").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.octet_length("row_key") > 10).alias("long_keys"),
-        F.count_if(F.octet_length("row_key") == 8).alias("eight_byte_keys"),
-        F.count_if((F.octet_length("row_key") <= 10) & (F.octet_length("row_key") != 8)).alias("other_keys"),
+    """Per city: key kinds, encodings of latest long cells and stale versions.
+
+    One pass: versions are counted by cell, cells by row and rows by city, after a single shuffle of the store.
+    """
+    value = F.when(F.col("qualifier").isin(*LONG_QUALIFIERS), F.col("value"))
+    per_cell = cells.repartition(*ROW_KEY).groupBy(*CELL_KEY).agg(
+        F.count(F.lit(1)).alias("versions"), F.max_by(value, "version").alias("long")
     )
-    latest = latest_cells(cells.where(F.col("qualifier").isin(*LONG_QUALIFIERS)))
-    text = decimal_text_long(F.col("value")).isNotNull()
-    encodings = latest.groupBy("city").agg(
+    text, eight = decimal_text_long(F.col("long")).isNotNull(), F.octet_length("long") == 8
+    per_row = per_cell.groupBy(*ROW_KEY).agg(
         F.count_if(text).alias("text_longs"),
-        F.count_if(~text & (F.octet_length("value") == 8)).alias("binary_longs"),
-        F.count_if(~text & (F.octet_length("value") != 8)).alias("bad_longs"),
+        F.count_if(~text & eight).alias("binary_longs"),
+        F.count_if(~text & ~eight).alias("bad_longs"),
+        F.sum(F.col("versions") - 1).alias("stale_versions"),
     )
-    return (
-        key_kinds.join(encodings, "city", "left")
-        .join(stale_versions(cells), "city", "left")
-        .select(
-            "city", "rows", "long_keys", "eight_byte_keys", "other_keys",
-            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("text_longs", "binary_longs", "bad_longs", "stale_versions")],
-        )
+    size = F.octet_length("row_key")
+    return per_row.groupBy("city").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(size > 10).alias("long_keys"),
+        F.count_if(size == 8).alias("eight_byte_keys"),
+        F.count_if((size <= 10) & (size != 8)).alias("other_keys"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("text_longs", "binary_longs", "bad_longs", "stale_versions")],
     )
 
 

@@ -232,15 +232,10 @@ def latest_levels(messages: DataFrame, scorer: Dictionaries, cities=CITIES) -> D
         created_ms(J.stored_text(v, "$.created_at")).alias("created_at"),
         scorer.level(scorer.decode(J.stored_text(v, "$.text"))).alias("level"),
     )
-    kept = scored.groupBy("topic", "id").agg(
-        F.max_by(F.struct("offset", "created_at", "level"), F.struct("offset", "kafka_partition")).alias("m")
-    )
-    return kept.select(
-        F.col("topic").alias("city"),
-        "id",
-        F.col("m.offset").alias("version"),
-        F.col("m.created_at").alias("created_at"),
-        F.col("m.level").alias("level"),
+    # One number for the order and one aggregate per value: all have a fixed size, so Spark hashes and needs no sort.
+    order = F.col("offset").cast("decimal(19,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("kafka_partition")
+    return scored.withColumn("_order", order).groupBy(F.col("topic").alias("city"), "id").agg(
+        F.max("offset").alias("version"), *[F.max_by(x, "_order").alias(x) for x in ("created_at", "level")]
     )
 
 

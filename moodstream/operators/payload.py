@@ -14,8 +14,10 @@ def with_json(df: DataFrame, value: str, out: str, objects_only: bool = False) -
     (exactly one JSON object with ``objects_only``), else NULL.
 
     The text is parsed once per row, and later filters on fields of ``out`` read the
-    parsed value instead of parsing again.
+    parsed value instead of parsing again.  An object may repeat a key; its last value counts.  Spark
+    allows that by a setting of the session, which is switched on here.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     tmp = f"__{out}_wrapped"
     parsed = materialize(df, **{tmp: J.wrapped_json(F.col(value))})
     v = J.unwrap_json(F.col(tmp))

@@ -99,16 +99,24 @@ def _grid_cells(regions: DataFrame, cell_deg: float) -> DataFrame:
     return regions.select("*", F.explode(xs).alias("gx")).select("*", F.explode(ys).alias("gy"))
 
 
-def match_boxes_by_grid(points: DataFrame, regions: DataFrame, cell_deg: float = 1.0) -> DataFrame:
-    """Rows of ``points`` joined to every box holding their point, via grid-cell equi-join."""
-    cells = _grid_cells(regions, cell_deg)
-    keyed = points.withColumn("gx", _cell_index(F.col("point.lon"), cell_deg)).withColumn(
-        "gy", _cell_index(F.col("point.lat"), cell_deg)
+def match_boxes_by_grid(points: DataFrame, regions: DataFrame, keys: list, cell_deg: float = 1.0, shares: int = 64) -> DataFrame:
+    """Rows of ``points`` joined to every box holding their point, via grid-cell equi-join.
+
+    A city fills few cells, so the points of each are dealt into ``shares`` by their ``keys``, and every share
+    meets its own copy of the boxes.
+    """
+    every = F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")
+    cells = _grid_cells(regions, cell_deg).withColumnRenamed("city", "box_city").select("*", every)
+    keyed = points.select(
+        "*",
+        _cell_index(F.col("point.lon"), cell_deg).alias("gx"),
+        _cell_index(F.col("point.lat"), cell_deg).alias("gy"),
+        F.pmod(F.xxhash64(*keys), F.lit(shares)).cast("int").alias("share"),
     )
-    joined = keyed.join(cells.withColumnRenamed("city", "box_city"), ["gx", "gy"])
+    joined = keyed.join(cells, ["gx", "gy", "share"])
     return joined.where(
         F.col("point.lon").between(F.col("west"), F.col("east")) & F.col("point.lat").between(F.col("south"), F.col("north"))
-    ).drop("gx", "gy")
+    ).drop("gx", "gy", "share")
 
 
 def geo_filter(feed: DataFrame, regions: DataFrame) -> DataFrame:
@@ -117,8 +125,9 @@ def geo_filter(feed: DataFrame, regions: DataFrame) -> DataFrame:
     boxes = collect_boxes(regions)
     if boxes is not None:
         return located.where(in_any(F.col("point"), boxes)).drop("point")
-    hits = match_boxes_by_grid(located.where(F.col("point").isNotNull()), regions)
-    return located.join(hits.select("file_name", "line_no").distinct(), ["file_name", "line_no"], "left_semi").drop("point")
+    keys = ["file_name", "line_no"]
+    hits = match_boxes_by_grid(located.where(F.col("point").isNotNull()), regions, keys)
+    return located.join(hits.select(*keys).distinct(), keys, "left_semi").drop("point")
 
 
 def locate_points(df: DataFrame, point: Column, regions: DataFrame, out: str, keys: list) -> DataFrame:
@@ -129,7 +138,7 @@ def locate_points(df: DataFrame, point: Column, regions: DataFrame, out: str, ke
     boxes = collect_boxes(regions)
     if boxes is not None:
         return df.withColumn(out, locate(point, boxes))
-    hits = match_boxes_by_grid(df.select(*keys, point.alias("point")).where(F.col("point").isNotNull()), regions)
+    hits = match_boxes_by_grid(df.select(*keys, point.alias("point")).where(F.col("point").isNotNull()), regions, keys)
     best = hits.groupBy(*keys).agg(F.min("box_city").alias(out))
     return df.join(best, keys, "left")
 

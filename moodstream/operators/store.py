@@ -1,15 +1,4 @@
-"""The stored post table: city-partitioned Parquet, one row per (city, id).
-
-Parquet cannot overwrite a row in place, so writes are append-only batches and readers
-resolve the latest version of each key:
-
-* :func:`write_batch` writes one batch of stored rows into its own folder, named by the
-  batch id, with overwrite - replaying a batch after a failure rewrites the same folder,
-  so a retry never duplicates rows;
-* :func:`read_latest` reads all batches and keeps the greatest version per (city, id);
-* :func:`compact` writes that resolved state as a new snapshot, partitioned by city, so
-  later reads prune partitions and push filters without resolving versions again.
-"""
+"""The stored post table, one row per (city, id), and what is read from it."""
 
 from __future__ import annotations
 
@@ -21,32 +10,17 @@ from pyspark.sql import functions as F
 
 from moodstream.functions.binary import bytes_to_long
 from moodstream.operators import routing as RT
+from moodstream.operators.batches import BatchTable
 from moodstream.operators.ingest import latest_posts, post_messages
-from moodstream.schema import CITIES
-
-
-def write_batch(rows: DataFrame, table_path: str, batch_id: int) -> None:
-    """Writes one batch of stored rows; rewriting the same batch id replaces it."""
-    rows.write.mode("overwrite").partitionBy("city").parquet(f"{table_path}/batch={batch_id}")
+from moodstream.schema import CITIES, STORED_POST_DDL
 
 
-def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    """Stored rows of every batch, reduced to the greatest version per (city, id).
+def post_table(spark: SparkSession, root: str) -> BatchTable:
+    """The table that a continuous ingest keeps.
 
     Messages of two partitions may share an offset; the greater partition wins then, as in a single batch.
     """
-    raw = spark.read.parquet(table_path)
-    cols = [c for c in raw.columns if c not in ("batch",)]
-    best = raw.groupBy("city", "id").agg(
-        F.max_by(F.struct(*[c for c in cols if c not in ("city", "id")]), F.struct("version", "origin.kafka_partition")).alias("r")
-    )
-    return best.select("city", "id", "r.*")
-
-
-def compact(df: DataFrame, path: str) -> None:
-    """Writes resolved stored rows as a snapshot partitioned by city."""
-    df.write.mode("errorifexists").partitionBy("city").parquet(path)
-
+    return BatchTable(spark, root, STORED_POST_DDL, F.struct("version", "origin.kafka_partition"))
 
 
 def key_lookup(messages: DataFrame, requests: DataFrame, score: Callable[[DataFrame], DataFrame], cities=CITIES) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from moodstream.operators.common import global_row_number
-from moodstream.functions.dates import FIVE_MINUTES_MS, MS_PER_HOUR, bucket_start, utc_wall_clock
+from moodstream.functions.dates import FIVE_MINUTES_MS, MS_PER_HOUR, bucket_start, floor_to, ms_to_timestamp, utc_wall_clock
 from moodstream.schema import CITIES
 
 
@@ -71,6 +71,25 @@ def align_series(store: DataFrame, topics: DataFrame) -> DataFrame:
     return stacked.groupBy("bucket", "city").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
 
 
+def post_mood_context(levels: DataFrame, width_ms: int = FIVE_MINUTES_MS) -> DataFrame:
+    """(city, id, level, bucket_before, mood_before): each post beside its city's mood in the last window before it.
+
+    ``levels`` holds (city, id, created_at, level) of the stored posts and is read twice; write it first.  The window that
+    a post falls in hasn't ended when it is posted, so all posts of a window share the one before.  Windows
+    are put in order, not posts: a city has at most one for every ``width_ms``.  Posts without a date are
+    left out, and so is the window at the epoch as a predecessor, where they would fall.
+    """
+    start = floor_to(F.col("created_at"), width_ms).alias("start")
+    windows = levels.groupBy("city", start).agg(F.sum("level").cast("bigint").alias("mood"))
+    dated = F.when(F.col("start") != 0, F.struct("start", "mood"))
+    earlier = Window.partitionBy("city").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = windows.select("city", "start", F.last(dated, ignorenulls=True).over(earlier).alias("before"))
+    posts = levels.where("created_at <> 0").select("city", "id", "level", start)
+    return posts.join(before, ["city", "start"]).select(
+        "city", "id", "level", ms_to_timestamp(F.col("before.start")).alias("bucket_before"), F.col("before.mood").alias("mood_before")
+    )
+
+
 def hourly_ticker(by_bucket: DataFrame) -> DataFrame:
     """Each city's mood by UTC hour like a share price: open, high, low, close and change.
 

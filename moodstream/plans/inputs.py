@@ -53,6 +53,16 @@ class Inputs:
         table = D.lexicon_table(self.table("lexicon_words"))
         return table.where((F.col("lang") == lang) & F.col("value").isNotNull()).select("word", "value")
 
+    def stream_scorer(self) -> dict:
+        """The arguments with which the streaming jobs score in English.
+
+        Word weights are a table to join where they are too many to compile into the plan.
+        """
+        try:
+            return {"scorer": self.english}
+        except D.DictionaryTooLarge:
+            return {"scorer": self.english_emoji, "lexicon": self.lexicon()}
+
     def stored_posts(self) -> DataFrame:
         """Stored posts of the city topics, scored with the English dictionaries."""
         return self.scored(latest_posts(post_messages(self.messages(self.cities), self.cities)))

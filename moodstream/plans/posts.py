@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from moodstream.functions.text import normalize
 from moodstream.operators import cells as C
+from moodstream.operators import eras as ER
+from moodstream.operators import influence as IN
 from moodstream.operators import reports as R
 from moodstream.operators import routing as RT
 from moodstream.operators import store as S
@@ -192,3 +194,19 @@ def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     known = inp.table("lexicon_words").where(F.col("lang") == "en").select("word")
     return R.lexicon_candidates(inp.stored_fields(tweet=("text",), feeling=("level",)), known)
+
+
+def post_mood_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post beside its city's mood just before it, to find posts and authors that go against the mood."""
+    levels = RunOutputs(spark, "post_mood_context").parquet(Inputs(spark, data_dir).stored_levels(), "levels")
+    return TL.post_mood_context(levels)
+
+
+def mood_eras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a city's mood shifted for good, and the mood before and after each shift."""
+    return ER.mood_eras(Inputs(spark, data_dir).stored_levels())
+
+
+def influential_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors by influence: those whose posts draw replies from authors who are themselves replied to."""
+    return IN.author_influence(Inputs(spark, data_dir).stored_fields(tweet=("in_reply_to_status_id",), user=("id",)))

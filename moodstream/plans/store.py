@@ -88,18 +88,23 @@ def repair_long_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return RunOutputs(spark, "repair_long_values").parquet(retyped, "store").select(*_OUT)
 
 
+def _repaired(cells: DataFrame, out: RunOutputs) -> DataFrame:
+    """Writes the repaired store and, beside it, the repair report."""
+    planned = out.parquet(C.plan_repair(cells), "planned")
+    repaired = out.parquet(C.repair(planned), "store")
+    out.parquet(C.repair_report(planned, repaired), "report")
+    return repaired.drop("retyped")
+
+
 def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both repairs in order, with the repair report written beside the repaired store."""
-    cells = _cells(spark, data_dir)
-    out = RunOutputs(spark, "repair_store")
-    repaired = out.parquet(C.repair(cells), "store")
-    out.parquet(C.repair_report(cells), "report")
-    return repaired.select(*_OUT)
+    return _repaired(_cells(spark, data_dir), RunOutputs(spark, "repair_store")).select(*_OUT)
 
 
 def repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows scanned, re-keyed, skipped and retyped per city."""
-    return C.repair_report(_cells(spark, data_dir))
+    planned = RunOutputs(spark, "repair_report").parquet(C.plan_repair(_cells(spark, data_dir)), "planned")
+    return C.repair_report(planned, C.repair(planned))
 
 
 def apply_cell_puts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,10 +175,7 @@ def mood_timeline_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_store_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the store (written, with its report), then report its five-minute timeline."""
     inp = Inputs(spark, data_dir)
-    cells = inp.table("store_cells")
-    out = RunOutputs(spark, "repaired_store_timeline")
-    repaired = out.parquet(C.repair(cells), "store")
-    out.parquet(C.repair_report(cells), "report")
+    repaired = _repaired(inp.table("store_cells"), RunOutputs(spark, "repaired_store_timeline"))
     return _timeline_from_cells(repaired, inp.cities)
 
 
@@ -192,8 +194,13 @@ def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inp = Inputs(spark, data_dir)
     out = RunOutputs(spark, "migrate_store")
-    repaired = out.parquet(C.repair(inp.table("store_cells")), "repaired")
+    repaired = _repaired(inp.table("store_cells"), out)
     is_post = F.octet_length("row_key") == 8
     out.parquet(repaired.where(~is_post), "quarantine")
     posts = inp.stored_fields(tweet=("created_at", "text"), feeling=("level",))
     return out.parquet(S.merge_posts(C.cells_to_rows(repaired.where(is_post)), posts), "posts", partition_by=["city"])
+
+
+def store_mood_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old store as it stood at the end of each day: rows with a mood, and their total."""
+    return C.mood_history(_cells(spark, data_dir))

@@ -64,9 +64,8 @@ STORED_POST_DDL = (
     "city STRING, id BIGINT, version BIGINT, "
     f"user STRUCT<{struct_ddl(USER_FIELDS)}>, "
     f"tweet STRUCT<{struct_ddl(TWEET_FIELDS)}>, "
-    f"feeling STRUCT<{struct_ddl(FEELING_FIELDS)}>"
+    f"feeling STRUCT<{struct_ddl(FEELING_FIELDS)}>, "
+    "origin STRUCT<kafka_partition: INT, offset: BIGINT, msg_ts: TIMESTAMP, lang: STRING, point: STRUCT<lon: DOUBLE, lat: DOUBLE>>"
 )
 
-CELL_DDL = "city STRING, row_key BINARY, family STRING, qualifier STRING, version BIGINT, value BINARY"
 MESSAGE_DDL = "topic STRING, kafka_partition INT, offset BIGINT, msg_key STRING, msg_ts TIMESTAMP, value STRING"
-FEED_DDL = "file_name STRING, line_no BIGINT, value STRING"

@@ -41,12 +41,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     path = f"{checkpoint_root(spark)}/moodstream/{job}-{uuid.uuid4().hex[:12]}"
-    _made.append(path)
+    claim_folder(path)
     return path
 
 
+def claim_folder(path: str) -> None:
+    """Notes that this process wrote all that lies in a folder, so that it may remove it."""
+    if path not in _made:
+        _made.append(path)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
-    """Removes a folder that ``run_folder`` named in this process; any other path is refused."""
+    """Removes a folder that this process wrote; any other path is refused."""
     _made.remove(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

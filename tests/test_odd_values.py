@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from moodstream.functions.binary import decimal_text_long
 from moodstream.functions.dates import bucket_start, created_ms, utc_day
 from moodstream.functions.json import long_text
+from moodstream.functions.text import Dictionaries
+from moodstream.operators.ingest import ingest_posts, message_triage
+from moodstream.operators.routing import compact_json
 from moodstream.plans.feed import route_feed_weighted
+from moodstream.schema import MESSAGE_DDL
 from moodstream.streaming.jobs import route_feed_stream, table_stream
 
 SMALLEST, LARGEST = -(2**63), 2**63 - 1
@@ -38,3 +42,14 @@ def test_streams_read_tables_of_many_files(spark, small_dir, tmp_path):
     wanted = sorted(map(tuple, route_feed_weighted(spark, small_dir).select("file_name", "line_no", "topic", "value").collect()))
     assert sorted(map(tuple, route_feed_stream(spark, str(tmp_path)).collect())) == wanted
     assert sorted(map(tuple, route_feed_stream(spark, small_dir).collect())) == wanted
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    """An object may name a key twice; the post is stored with the later value."""
+    value = '{"id":4,"id":5,"text":"sad","text":"good","x":{"y":1,"y":2}}'
+    messages = spark.createDataFrame([("paris", 0, 1, None, None, value)], MESSAGE_DDL)
+    assert [tuple(r)[3:] for r in message_triage(messages).collect()] == [("post", 5)]
+    post = ingest_posts(messages, Dictionaries(lexicon={"good": 1, "sad": -1})).first()
+    assert (post["id"], post["tweet"]["text"], post["feeling"]["level"]) == (5, "good", 1)
+    compact = compact_json(spark.createDataFrame([(value,), ('{"a":1} {"a":2}',)], "body string"))
+    assert [(r["ok"], r["value"]) for r in compact.collect()] == [(True, '{"id":5,"text":"good","x":{"y":2}}'), (False, None)]
