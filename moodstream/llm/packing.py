@@ -136,6 +136,14 @@ class SequencePlan:
             self._leave(sequence + taken, run - taken, room)
 
 
+def best_plan(counts: dict[int, int], capacity: int, groups: tuple[int, ...] = (50, 200, 1_000)) -> SequencePlan:
+    """The plan with the fewest sequences among those with these numbers of groups; of equal ones the one with fewer groups.
+
+    Few groups make large numbers of equal fillings, which suits many pieces of similar lengths; many groups round less.
+    """
+    return min((SequencePlan(counts, capacity, n) for n in groups), key=lambda plan: plan.sequences)
+
+
 def token_pieces(docs: DataFrame, vocabulary_file: str, end_id: int, capacity: int) -> DataFrame:
     """Each document's ids and the end id after them, cut into pieces: doc_id, piece, start, length, ids_crc32.
 
@@ -178,7 +186,7 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, end_id: int = 2, capac
     sliced = pieces.withColumn("_slice", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(slices)).cast("int"))
     counts = sliced.groupBy("length", "_slice").agg(F.count("*").alias("_count"))
     by_length = {x["length"]: x["n"] for x in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}  # at most ``capacity`` rows
-    places = pd.DataFrame(SequencePlan(by_length, capacity).places, columns=["length", "_from", "_count", "_sequence", "offset"], dtype="int64")
+    places = pd.DataFrame(best_plan(by_length, capacity).places, columns=["length", "_from", "_count", "_sequence", "offset"], dtype="int64")
     places["_to"] = places.pop("_count") + places["_from"]
 
     earlier = Window.partitionBy("length").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -143,10 +143,18 @@ def test_isolated_pairs_in_a_dense_cone_are_found(spark):
     assert len(links) > 150
     label = smallest_reachable(links, [*range(len(cone))])
     rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(cone)], "vec_id long, embedding array<double>")
-    assert {x.vec_id: x.component_id for x in near_vectors(rows, window=16).collect()} == label
-    vectors = rows.selectExpr("size(embedding) size", "vec_id node", "embedding vector", "1L one")
-    found = {tuple(sorted(x)) for x in _near_links(vectors, 0.9, window=100, planes=6).collect()}
-    assert found == {*map(tuple, links)}
+    assert {x.vec_id: x.component_id for x in near_vectors(rows).collect()} == label
+    vectors = rows.selectExpr("size(embedding) size", "vec_id node", "embedding vector")
+    found = {tuple(sorted(x)) for x in _near_links(vectors, 0.9, window=150).collect()}
+    assert found <= set(map(tuple, links)) and len(found) >= 0.98 * len(links)
+
+
+def test_vectors_under_one_id_keep_their_own_links(spark):
+    one, other = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(1, one), (1, other), (2, [1.0, 0.1, 0.0]), (3, [1.0, 0.0, 0.1]), (4, [0.0, 1.0, 0.1])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((x.vec_id, x.n_links, x.component_id) for x in found) == [(1, 1, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 1, 1)]
+    assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
 def test_fingerprints(docs, texts):

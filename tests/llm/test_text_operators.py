@@ -13,7 +13,7 @@ import pytest
 from moodstream.llm.bpe import SPLIT_PATTERN, byte_bpe, decode_ids, encode_texts, round_trip_digests
 from moodstream.llm.html_text import extract_text, page_text
 from moodstream.llm.language import in_known_language, learn_languages, predict_languages
-from moodstream.llm.packing import SequencePlan, pack_documents
+from moodstream.llm.packing import SequencePlan, best_plan, pack_documents
 from moodstream.llm.tokens import PieceCounter, token_counts
 from moodstream.llm.toxicity import fit_toxicity, learn_toxicity, score_toxicity
 
@@ -169,6 +169,16 @@ def test_packing_plan_places_every_piece_once():
                 assert sum(n for _, n in parts) <= capacity
 
 
+def test_the_best_number_of_groups_is_taken():
+    choose = np.random.default_rng(5)
+    for lengths in (choose.integers(1, 1025, 20_000), choose.integers(257, 600, 5_000), np.minimum(choose.exponential(500, 20_000).astype(int) + 1, 1024)):
+        counts = dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True)), strict=True))
+        plans = {n: SequencePlan(counts, 1024, n).sequences for n in (50, 200, 1_000)}
+        plan = best_plan(counts, 1024)
+        assert plan.sequences == min(plans.values()) <= 1.02 * max(lengths.sum() / 1024, (lengths > 512).sum()) + 1
+        assert sum(count for _, _, count, _, _ in plan.places) == len(lengths)
+
+
 def test_packed_pieces_hold_the_documents(odd_docs):
     with open(vocabulary("byte_bpe_50k.json"), "rb") as f:
         codec = byte_bpe(f.read())
