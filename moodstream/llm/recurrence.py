@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from moodstream.llm.arrays import mix
 
@@ -27,6 +27,16 @@ PACKED = "bucket int, told boolean, owners binary, sizes binary, hashes binary,
 _BINARY = ["owners", "sizes", "hashes", "counts", "known"]
 _SCHEMA = pa.schema([("bucket", pa.int32()), ("told", pa.bool_()), *((x, pa.binary()) for x in _BINARY)])
 _NONE = np.zeros(0, np.uint64)
+_BUCKET_BYTES = 32 << 20
+_SORTED_AT_ONCE = 1 << 18
+
+
+def bucket_count(spark: SparkSession, hashes: int) -> int:
+    """Buckets for about this many hashes, so that a task's share does not grow with the input.
+
+    More buckets than that would cost disk, as each repeats the owners of its hashes.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * hashes // _BUCKET_BYTES + 1)
 
 
 def hash_buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -78,6 +88,19 @@ def _recurs(owners: np.ndarray, hashes: np.ndarray, known: np.ndarray, by_owner:
     """True for each entry whose hash is known to recur, or stands at least twice.
 
     With ``by_owner``, entries of one owner count once."""
+    if not len(hashes):
+        return np.zeros(0, bool)
+    if len(hashes) > _SORTED_AT_ONCE:  # part by part, by the hashes' last bits, to need less memory
+        found, parts = np.zeros(len(hashes), bool), len(hashes) // _SORTED_AT_ONCE + 1
+        part = (hashes & np.uint64(0xFFFF)).astype(np.uint16) % np.uint16(min(parts, 1 << 10))
+        for i in range(min(parts, 1 << 10)):
+            some = np.flatnonzero(part == i)
+            found[some] = _recurs_in_part(owners[some], hashes[some], known, by_owner)
+        return found
+    return _recurs_in_part(owners, hashes, known, by_owner)
+
+
+def _recurs_in_part(owners: np.ndarray, hashes: np.ndarray, known: np.ndarray, by_owner: bool) -> np.ndarray:
     if not len(hashes):
         return np.zeros(0, bool)
     order = np.lexsort((owners, hashes)) if by_owner else np.argsort(hashes, kind="stable")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodstream.llm.arrays import Words, byte_slices, mix
 from moodstream.llm.blocks import compare_in_blocks
 from moodstream.llm.components import components
-from moodstream.llm.recurrence import PACKED, by_owner_rows, entries, hash_buckets, owner_buckets, pack, recurring, unpack
+from moodstream.llm.recurrence import PACKED, bucket_count, by_owner_rows, entries, hash_buckets, owner_buckets, pack, recurring, unpack
 from moodstream.llm.trie import similar_sets
 from moodstream.session import cut_lineage
 
@@ -140,8 +140,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     rarest shingles; compare the members of each such group along a prefix tree.
     """
     spark = docs.sparkSession
-    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     table = cut_lineage(_set_table(docs, words), spark, "similar_documents", "sizes")
+    buckets = bucket_count(spark, table.agg(F.sum("n_shingles")).first()[0] or 0)
     totals = table.where("set_key is not null").groupBy("set_key").agg(F.max("n_shingles").alias("total"))
     shared = _shared_shingles(docs, words, buckets).withColumnRenamed("owner", "node")
 

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrays import Words, byte_slices
-from moodstream.llm.recurrence import PACKED, entries, recurring
+from moodstream.llm.recurrence import PACKED, bucket_count, entries, recurring
+
+_WORD_BYTES = 7  # about as long as a word and the space after it
 
 
 def _owner() -> Column:
@@ -27,7 +29,8 @@ def _owner() -> Column:
 
 def _repeated_edges(docs: DataFrame, words: int) -> DataFrame:
     """For each document the hashes of its runs of ``words`` words that start at two places or more."""
-    buckets = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = bucket_count(docs.sparkSession, letters // _WORD_BYTES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, "text", 4 << 20):
