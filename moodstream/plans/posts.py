@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from moodstream.functions.text import normalize
 from moodstream.operators import cells as C
 from moodstream.operators import eras as ER
+from moodstream.operators import forecast as FC
+from moodstream.operators import hotspots as HS
 from moodstream.operators import influence as IN
+from moodstream.operators import phrases as PH
 from moodstream.operators import reports as R
 from moodstream.operators import routing as RT
 from moodstream.operators import store as S
 from moodstream.operators import timeline as TL
+from moodstream.operators import word_weights as WW
 from moodstream.operators.feeling import with_joined_level
 from moodstream.operators.ingest import feeling_for_language, language_used
 from moodstream.plans.inputs import Inputs
@@ -196,6 +200,29 @@ def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.lexicon_candidates(inp.stored_fields(tweet=("text",), feeling=("level",)), known)
 
 
+def lexicon_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested weights for words that the English lexicon lacks, from the words they stand next to."""
+    inp = Inputs(spark, data_dir)
+    known = inp.table("lexicon_words").where(F.col("lang") == "en").select("word")
+    return WW.lexicon_weights(inp.stored_fields(tweet=("text",)), known, inp.lexicon())
+
+
+def shared_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of any length that at least ten posts share, such as slogans, campaigns and copied texts."""
+    return PH.shared_phrases(Inputs(spark, data_dir).stored_fields(tweet=("text",)))
+
+
+def mood_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where a city's posts gather, and the mood at each."""
+    posts = Inputs(spark, data_dir).stored_fields(feeling=("level",), origin=("point",))
+    return HS.mood_hotspots(posts.select("city", "id", "origin.point.*", "feeling.level"))
+
+
+def mood_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's mood hour by hour as forecast for the next day, and how such forecasts did on past days."""
+    return FC.mood_forecast(Inputs(spark, data_dir).stored_levels())
+
+
 def post_mood_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post beside its city's mood just before it, to find posts and authors that go against the mood."""
     levels = RunOutputs(spark, "post_mood_context").parquet(Inputs(spark, data_dir).stored_levels(), "levels")
