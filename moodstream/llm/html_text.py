@@ -8,6 +8,7 @@ them, list items keep their marks and indentation, and table columns are aligned
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -25,13 +26,15 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
-_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
+_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 _RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
-_HIDDEN = {"head", "script", "style", "template", "title", "iframe", "noembed", "noframes", "noscript", "datalist", "audio", "video", "canvas", "object"}
+_HIDDEN = {"head", "script", "style", "template", "title", "iframe", "noembed", "noframes", "noscript", "datalist", "audio", "video", "canvas", "object", "rp"}
 #: Parts of drawings and formulas that are not drawn.
 _NOT_DRAWN = {"desc", "metadata", "defs", "symbol", "clippath", "mask", "pattern", "marker", "annotation", "annotation-xml"}
+#: Inputs that don't show their value as text.
+_NO_TEXT = {"hidden", "password", "checkbox", "radio", "file", "range", "color", "image"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "dl", "table", "figure"}
 _BLOCKS = _PARAGRAPHS | {
@@ -44,6 +47,7 @@ _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
+    **dict.fromkeys(("rt", "rp"), ({"rt", "rp"}, {"ruby"})),
     "option": ({"option"}, {"select"}),
     "optgroup": ({"option", "optgroup"}, {"select"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}),
@@ -68,9 +72,32 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
 
+    def _styles(self) -> dict[str, str]:
+        style = self.attributes.get("style")
+        return dict(_STYLE.findall(style.lower())) if style else {}
+
     def hidden(self) -> bool:
-        given = self.attributes
-        return self.name in _HIDDEN or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
+        """Whether the element and all in it take no part in the layout."""
+        given, display = self.attributes, self._styles().get("display")
+        if self.name in _HIDDEN or (self.name == "dialog" and "open" not in given):
+            return True
+        return display == "none" if display else "hidden" in given
+
+    def visible(self, around: bool) -> bool:
+        """Whether its text is drawn, given whether that of the element around it is; unlike hidden(), parts may differ."""
+        visibility = self._styles().get("visibility", "inherit")
+        return around if visibility in ("inherit", "unset") else visibility not in ("hidden", "collapse")
+
+    def shown(self) -> list:
+        """Its children; of closed details only the summary."""
+        if self.name != "details" or "open" in self.attributes:
+            return self.children
+        return [x for x in self.children if isinstance(x, Element) and x.name == "summary"][:1]
+
+    def span(self, name: str) -> int:
+        """Number of rows or columns that a cell takes."""
+        given = self.attributes.get(name, "")
+        return max(1, int(given)) if re.fullmatch(r"\d{1,5}", given, re.ASCII) else 1
 
 
 def parse_html(html: str) -> Element:
@@ -212,21 +239,57 @@ def _descendants(table: Element, wanted: set[str], through: set[str]) -> Iterato
                 yield from _descendants(child, wanted, through)
 
 
-def _table(table: Element, depth: int) -> list[str]:
-    """Rows as lines; cells of a column start at the same place unless a cell has several lines."""
-    rows = []
-    for row in _descendants(table, {"tr"}, {"thead", "tbody", "tfoot"}):
-        rows.append([render(cell, depth) for cell in _descendants(row, {"td", "th"}, set())])
+def _table(table: Element, depth: int, visible: bool) -> list[str]:
+    """Rows as lines; cells of a column start at the same place, and further lines of a cell stand under its first.
+
+    Cells may take several rows or columns.  A table with paragraphs in its cells lays out a page, so its cells follow each other.
+    """
+    visible = table.visible(visible)
     lines: list[str] = []
     for caption in _descendants(table, {"caption"}, set()):
-        lines += render(caption, depth)
-    if any(len(cell) > 1 for row in rows for cell in row):  # a table that lays out blocks, not data
-        return lines + [line for row in rows for cell in row for line in cell]
-    widths: dict[int, int] = {}
+        lines += render(caption, depth, visible)
+    rows: list[list[tuple[int, int, list[str]]]] = []  # first column, column after the last, text
+    found = [*_descendants(table, {"tr"}, {"thead", "tbody", "tfoot"})]
+    taken: list[tuple[int, int, int]] = []  # columns that cells from above take, and the row in which those end
+    for number, row in enumerate(found):
+        taken = [x for x in taken if x[2] > number]
+        cells, at, i, longer = [], 0, 0, []
+        for cell in _descendants(row, {"td", "th"}, set()):
+            while i < len(taken) and taken[i][0] <= at:
+                at, i = max(at, taken[i][1]), i + 1
+            end = at + min(cell.span("colspan"), 1000)  # browsers don't let cells take more
+            cells.append((at, end, render(cell, depth, row.visible(visible))))
+            if cell.span("rowspan") > 1:
+                longer.append((at, end, min(number + cell.span("rowspan"), len(found))))
+            at = end
+        rows.append(cells)
+        if longer:
+            both, taken = sorted(taken + longer), []
+            for x in both:
+                if taken and taken[-1][1:] == (x[0], x[2]):
+                    x = (taken.pop()[0], *x[1:])
+                taken.append(x)
+    if any("" in text[1:-1] for row in rows for _, _, text in row):
+        return lines + [line for row in rows for _, _, text in row for line in text]
+    starts: dict[int, int] = {}  # where the text of a column begins; columns in which no cell begins take no room
+    columns = sorted({at for row in rows for at, _, _ in row})
+    ending: dict[int, list[tuple[int, int]]] = {}
+    for row in rows:
+        for i, (at, end, text) in enumerate(row):
+            if i + 1 < len(row):
+                following = columns[bisect_left(columns, end)]
+                ending.setdefault(following, []).append((at, max(map(len, text), default=0)))
+    for before, column in zip([None, *columns], columns):
+        after = [starts[at] + width + 2 for at, width in ending.get(column, [])]
+        starts[column] = max([0 if before is None else starts[before] + 2, *after])
     for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths.get(i, 0), len(cell[0]) if cell else 0)
-    return lines + ["  ".join((cell[0] if cell else "").ljust(widths[i]) for i, cell in enumerate(row)).rstrip() for row in rows]
+        for i in range(max([1, *(len(text) for _, _, text in row)])):
+            line = ""
+            for at, _, text in row:
+                if i < len(text):
+                    line = line.ljust(starts[at]) + text[i]
+            lines.append(line.rstrip())
+    return lines
 
 
 def _options(select: Element) -> list[str]:
@@ -239,43 +302,54 @@ def _options(select: Element) -> list[str]:
     return [x.attributes.get("label") or " ".join(render(x)) for x in options]
 
 
-def _list(items: Element, depth: int) -> Iterator[str]:
+def _list(items: Element, depth: int, visible: bool) -> Iterator[str]:
     """List items with their marks; further lines of an item stand under its text."""
+    visible = items.visible(visible)
     start = items.attributes.get("start", "1")
     number = int(start) if re.fullmatch(r"-?\d{1,9}", start, re.ASCII) else 1
     for child in items.children:
         if isinstance(child, Element) and child.name == "li" and not child.hidden():
             mark = f"{number}. " if items.name == "ol" else "- "
             number += 1
-            first, *rest = render(child, depth) or [""]
+            text = render(child, depth, visible)
+            if not child.visible(visible):
+                yield from text
+                continue
+            first, *rest = text or [""]
             yield (mark + first).rstrip()
             yield from ((" " * len(mark) + line).rstrip() for line in rest)
         else:
-            yield from render(Element("div", {}, [child]), depth)
+            yield from render(Element("div", {}, [child]), depth, visible)
 
 
-def render(element: Element, depth: int = 0) -> list[str]:
+def render(element: Element, depth: int = 0, visible: bool = True) -> list[str]:
     """The visible lines of an element; lists and tables nested deeper than 50 levels become plain blocks."""
     out = _Lines()
-    waiting: list = [(element.children, 0, element.name == "pre", None)]
+    waiting: list = [(element.children, 0, element.name == "pre", element.visible(visible), None)]
     while waiting:  # not recursive, as pages may nest thousands of tags
-        children, i, as_is, after = waiting.pop()
+        children, i, as_is, visible, after = waiting.pop()
         if i == len(children):
             if after:
                 after()
             continue
-        waiting.append((children, i + 1, as_is, after))
+        waiting.append((children, i + 1, as_is, visible, after))
         child = children[i]
         if isinstance(child, str):
-            out.text(child, as_is)
-        elif child.hidden():
+            if visible:
+                out.text(child, as_is)
+            continue
+        if child.hidden():
+            continue
+        drawn = child.visible(visible)
+        if child.name in ("img", "input", "select") and not drawn:
             continue
-        elif child.name == "br":
+        if child.name == "br":
             out.end_line(even_empty=True)
         elif child.name == "img":
             out.text(child.attributes.get("alt", ""))
-        elif child.name == "input" and child.attributes.get("type", "").lower() in ("submit", "button", "reset"):
-            out.text(child.attributes.get("value", ""))
+        elif child.name == "input":
+            if child.attributes.get("type", "").lower() not in _NO_TEXT:
+                out.text(child.attributes.get("value") or child.attributes.get("placeholder", ""))
         elif child.name == "select":
             for i, option in enumerate(_options(child)):
                 if i:
@@ -285,13 +359,13 @@ def render(element: Element, depth: int = 0) -> list[str]:
             nested = child.name != "table" and element.name == "li"
             edge = out.end_line if nested else out.blank_line
             edge()
-            out.add(_table(child, depth + 1) if child.name == "table" else [*_list(child, depth + 1)])
+            out.add(_table(child, depth + 1, visible) if child.name == "table" else [*_list(child, depth + 1, visible)])
             edge()
         else:
             edge = out.blank_line if child.name in _PARAGRAPHS else out.end_line if child.name in _BLOCKS or child.name in ("hr", "text") else None
             if edge:
                 edge()
-            waiting.append((child.children, 0, as_is or child.name in ("pre", "textarea"), edge))
+            waiting.append((child.shown(), 0, as_is or child.name in ("pre", "textarea"), drawn, edge))
     out.end_line()
     return out.lines
 

@@ -137,6 +137,15 @@ def test_page_layout():
         ("<select><option>a<option selected>b<option>c</select> <select><option disabled>d<optgroup label=no><option>e</select>", "b e"),
         ("<select multiple><option>a<option>b</select>", "a\nb"),
         ("<svg><title>no</title><defs/><path d='x'/><text>a</text><desc>no</desc><text>b</text></svg>", "a\nb"),
+        ("<details><summary>a</summary>no</details><details open><summary>b</summary>c</details>", "a\nb\nc"),
+        ("<dialog>no</dialog><dialog open>shown</dialog>", "shown"),
+        ("<ruby>K<rp>(<rt>kan<rp>)</ruby>", "Kkan"),
+        ("<input value=Ann> <input type=password value=no> <input placeholder=Name>", "Ann Name"),
+        ("<div style='visibility:hidden'>no<b style='visibility: visible'>a</b><ul><li>no<li style='visibility:visible'>b</ul></div>", "a\n\n- b"),
+        ("<table><tr><th colspan=2>Name<th>Age<tr><td>Ann<td>Lee<td>30</table>", "Name      Age\nAnn  Lee  30"),
+        ("<table><tr><td rowspan=2>Bob<td>Ray<td>4<tr><td>Roy<td>5<tr><td>x</table>", "Bob  Ray  4\n     Roy  5\nx"),
+        ("<table><tr><td>a<br>bb<td>c<tr><td>ddd<td><br></table>", "a    c\nbb\nddd"),
+        ("<table><tr><td><p>one<p>two<td>c</table>", "one\n\ntwo\nc"),
         ("<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math> end", "x=1 end"),
     ],
 )
@@ -145,7 +154,7 @@ def test_all_visible_text_is_given(html, text):
 
 
 def test_broken_pages_never_fail(spark):
-    pages = ["", "<", "<a title='x", "<script>x", "<!--", "</p></b>x", "<td>a<td>b", "<div>" * 5000 + "deep", "<ul><li>" * 500 + "deep"]
+    pages = ["", "<", "<a title='x", "<script>x", "<!--", "</p></b>x", "<td>a<td>b", "<div>" * 5000 + "deep", "<ul><li>" * 500 + "deep", "<table>" + "<tr><td rowspan=9999 colspan=9999>" * 5000]
     table = spark.createDataFrame([(i, None, x) for i, x in enumerate(pages)] + [(None, "u", None)], "page_id long, url string, html string")
     found = {x.page_id: x.text for x in extract_text(table).collect()}
     assert found[None] is None and found[0] == "" and found[5] == "x" and found[7] == "deep" and found[8].endswith("deep")
