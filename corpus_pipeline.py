@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.llm.jobs import vocabulary
-from moodstream.llm.language import in_known_language, learn_languages, least_scores
+from moodstream.llm.language import in_known_language, learn_languages, least_scores, ngram_counts
 from moodstream.llm.packing import pack_documents
 from moodstream.llm.shingles import without_similar
 from moodstream.llm.spans import without_repeated_passages
@@ -25,7 +25,8 @@ from moodstream.session import remove_folder, run_folder, scratch_folders, small
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without any text in a language; the others keep the lang they came with."""
     small_arrow_batches(spark)
-    return in_known_language(docs, learn_languages(docs), least_scores(docs))
+    counts = ngram_counts(docs)
+    return in_known_language(docs, learn_languages(docs, counts), least_scores(docs, counts))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,16 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrays import byte_slices, text_buffer
 from moodstream.llm.filtering import where_text
-from moodstream.llm.sampling import fold, in_sample
+from moodstream.llm.sampling import fold
 from moodstream.session import cut_lineage
 
 UNDETERMINED = "und"
 _BITS = 20
+_COUNTED_AT_ONCE = 1 << 19
+_TEXTS_FOR_TWO = 400
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 #: Letters A-Z in lower case; other ASCII signs and white space as one space sign.
@@ -84,62 +87,101 @@ class LanguageFilters:
         return np.clip((shares - self.by_chance) / (1 - self.by_chance), 0, 1)
 
 
-def _labelled_sample(docs: DataFrame, texts_per_language: int) -> DataFrame:
-    labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
-    return labelled.join(F.broadcast(sizes), "lang").where(in_sample("doc_id", F.col("rows"), texts_per_language)).drop("rows")
+def _ngram_counts(labelled: DataFrame) -> DataFrame:
+    """How often each n-gram stands in all texts of a language and half: lang, half, gram and n; keys may repeat."""
 
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, place = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
+        return keys, np.bincount(place, np.concatenate([x for _, x in parts]), len(keys)).astype(np.int64)
 
-def learn_languages(docs: DataFrame, texts_per_language: int = 400) -> LanguageFilters | None:
-    """Filters of the n-grams typical of each non-null ``lang``, from about ``texts_per_language`` texts each.
-
-    An n-gram counts for a language if it was seen there more than once, at a quarter or more of the
-    rate of the language where it is most frequent.  Without any labelled text there is no model.
-    """
-    sample = _labelled_sample(docs, texts_per_language)
+    def rows(keys: np.ndarray, counts: np.ndarray, owners: dict[tuple[str, int], int]) -> pa.RecordBatch:
+        languages, halves = zip(*owners, strict=True)
+        owner = keys >> np.uint64(32)
+        language = pa.array(languages, pa.string()).take(pa.array(owner))
+        columns = [language, pa.array(np.array(halves, np.int64)[owner]), pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(counts)]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "half", "gram", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owners: dict[tuple[str, int], int] = {}
+        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for batch in byte_slices(batches, "text"):
-            languages = np.array(batch.column("lang").to_pylist(), object)
+            pairs = zip(batch.column("lang").to_pylist(), batch.column("half").to_pylist(), strict=True)
+            owner = np.array([owners.setdefault(x, len(owners)) for x in pairs], np.uint64)
             grams, bounds = _ngrams(batch.column("text"))
-            owner = np.repeat(languages, np.diff(bounds))
-            for language in set(languages):
-                found, counts = np.unique(grams[owner == language], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(found), pa.string()), pa.array(found.astype(np.int64)), pa.array(counts)], ["lang", "gram", "n"]
-                )
-
-    counted = sample.select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
-    table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    if table.empty:
+            parts.append(np.unique(np.repeat(owner << np.uint64(32), np.diff(bounds)) | grams, return_counts=True))
+            if sum(len(x) for x, _ in parts) > _COUNTED_AT_ONCE:
+                parts = [merged(parts)]
+                if 2 * len(parts[0][0]) > _COUNTED_AT_ONCE:
+                    yield rows(*parts.pop(), owners)
+        if parts and owners:
+            yield rows(*merged(parts), owners)
+
+    return labelled.select("text", "lang", "half").mapInArrow(count, "lang string, half long, gram long, n long")
+
+
+def _labelled(docs: DataFrame) -> DataFrame:
+    """The labelled texts, each in one of two halves; equal texts are in the same."""
+    return docs.where("lang is not null and text is not null").select("text", "lang", fold("text", 2).alias("half"))
+
+
+def _build(counts: DataFrame, texts: DataFrame) -> LanguageFilters | None:
+    """Filters from the ``_ngram_counts`` of texts, and lang and texts (their number) for each language.
+
+    The least count grows with the texts, so what is collected here does not.
+    """
+    table = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    table = cut_lineage(table, counts.sparkSession, "learn_languages", "ngrams")
+    totals = table.groupBy("lang").agg(F.sum("n").alias("total"))
+    languages = sorted(x.lang for x in totals.select("lang").collect())
+    if not languages:
         return None
-    table["rate"] = table["n"] / table.groupby("lang")["n"].transform("sum")
-    typical = table[(table["n"] > 1) & (table["rate"] >= table.groupby("gram")["rate"].transform("max") / 4)]
-    languages = sorted(table["lang"].unique())
+    rated = table.join(F.broadcast(totals.join(texts, "lang")), "lang").withColumn("rate", F.col("n") / F.col("total"))
+    most = rated.groupBy("gram").agg(F.max("rate").alias("most"))
+    often = rated.where(F.col("n") >= 2 * F.greatest(F.lit(1.0), F.col("texts") / _TEXTS_FOR_TWO))
+    typical = often.join(most, "gram").where("rate >= most / 4").select("lang", "gram").toPandas()
     return LanguageFilters.build(languages, {x: typical.loc[typical["lang"] == x, "gram"].to_numpy(np.uint32) for x in languages})
 
 
-def least_scores(docs: DataFrame, texts_per_language: int = 400) -> dict[str, float]:
-    """For each labelled language half the median score of its texts, and 0.05 at least.
+def ngram_counts(docs: DataFrame) -> DataFrame:
+    """The n-grams of all labelled texts, counted and written once for both ``learn_languages`` and ``least_scores``."""
+    return cut_lineage(_ngram_counts(_labelled(docs)), docs.sparkSession, "ngram_counts", "ngrams")
 
-    Each half of a sample is scored with filters learned from the other half, so every language is
+
+def learn_languages(docs: DataFrame, counts: DataFrame | None = None) -> LanguageFilters | None:
+    """Filters of the n-grams typical of each non-null ``lang``, counted over all its texts.
+
+    An n-gram counts for a language if it was seen there at least twice, and twice in every 400 texts on average,
+    at a quarter or more of the rate of the language where it is most frequent.  Without any labelled
+    text there is no model.  ``counts`` may give the texts' ``ngram_counts``.
+    """
+    labelled = _labelled(docs)
+    return _build(_ngram_counts(labelled) if counts is None else counts, labelled.groupBy("lang").agg(F.count("*").alias("texts")))
+
+
+def least_scores(docs: DataFrame, counts: DataFrame | None = None) -> dict[str, float]:
+    """For each labelled language half the median score of all its texts, and 0.05 at least.
+
+    Each half of the texts is scored with filters learned from the other half, so every language is
     measured on texts that its filter has not seen; a language with few texts gets a low limit.
+    Scores are rounded to four digits, so that a language has few different ones.
     """
-    sample = cut_lineage(_labelled_sample(docs, texts_per_language), docs.sparkSession, "least_scores", "sample")
-    found: dict[str, list[float]] = {}
-    for half in (0, 1):
-        filters = learn_languages(sample.where(fold("text", 2) != half), texts_per_language)
-
-        def score(batches: Iterator[pa.RecordBatch], filters: LanguageFilters | None = filters) -> Iterator[pa.RecordBatch]:
-            places = {x: i for i, x in enumerate(filters.languages if filters else [])}
-            for batch in byte_slices(batches, "text"):
-                shares = filters.shares(batch.column("text")) if filters else None
-                own = [shares[i, places[x]] if x in places else 0.0 for i, x in enumerate(batch.column("lang").to_pylist())]
-                yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(own, pa.float64())], ["lang", "score"])
-
-        for row in sample.where(fold("text", 2) == half).select("text", "lang").mapInArrow(score, "lang string, score double").collect():
-            found.setdefault(row.lang, []).append(row.score)
-    return {language: max(0.05, float(np.median(x)) / 2) for language, x in found.items()}
+    spark, labelled = docs.sparkSession, _labelled(docs)
+    counts = ngram_counts(docs) if counts is None else counts
+    texts = cut_lineage(labelled.groupBy("lang", "half").agg(F.count("*").alias("texts")), spark, "least_scores", "texts")
+    models = spark.sparkContext.broadcast([_build(counts.where(f"half <> {x}"), texts.where(f"half <> {x}").drop("half")) for x in (0, 1)])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_slices(batches, "text"):
+            for half, filters in enumerate(models.value):
+                some = batch.filter(pc.equal(batch.column("half"), half))
+                places = {x: i for i, x in enumerate(filters.languages if filters else [])}
+                shares = filters.shares(some.column("text")) if filters and some.num_rows else None
+                own = [shares[i, places[x]] if x in places else 0.0 for i, x in enumerate(some.column("lang").to_pylist())]
+                yield pa.RecordBatch.from_arrays([some.column("lang"), pa.array(np.round(own, 4), pa.float64())], ["lang", "score"])
+
+    scores = labelled.mapInArrow(score, "lang string, score double").groupBy("lang", "score").agg(F.count("*").alias("n"))
+    medians = scores.groupBy("lang").agg(F.percentile("score", 0.5, F.col("n")).alias("median"))
+    return {x.lang: max(0.05, x.median / 2) for x in medians.collect()}
 
 
 def _with_letters(texts: pa.Array) -> np.ndarray:

@@ -9,10 +9,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from moodstream.llm.bpe import SPLIT_PATTERN, byte_bpe, decode_ids, encode_texts, round_trip_digests
 from moodstream.llm.html_text import extract_text, page_text
-from moodstream.llm.language import in_known_language, learn_languages, predict_languages
+from moodstream.llm.language import _labelled, _ngram_counts, in_known_language, learn_languages, least_scores, predict_languages
 from moodstream.llm.packing import SequencePlan, best_plan, pack_documents
 from moodstream.llm.tokens import PieceCounter, token_counts
 from moodstream.llm.toxicity import fit_toxicity, learn_toxicity, score_toxicity
@@ -104,6 +105,22 @@ def test_languages_on_texts_made_up_for_this(spark):
     assert nothing is None and {x.lang_pred for x in predict_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_every_labelled_text_counts(spark):
+    # Made up for this: 1,500 texts of a language, in which one text in a hundred has words of its own.
+    choose = random.Random(3)
+    texts = [" ".join(choose.choices(["kala", "mana", "suru", "tiki"], k=20)) for _ in range(1500)]
+    rare = [i for i in range(1500) if i % 100 == 0]
+    for i in rare:
+        texts[i] += " bropfknarz"
+    docs = spark.createDataFrame([(i, x, "xx", 0) for i, x in enumerate(texts)], SCHEMA)
+    grams = {(x.lang, x.gram): x.n for x in _ngram_counts(_labelled(docs)).groupBy("lang", "gram").agg(F.sum("n").alias("n")).collect()}
+    assert grams["xx", int.from_bytes(b"knar", "big")] == len(rare)
+    assert sum(grams.values()) == sum(len(x) - 3 for x in texts)
+    assert learn_languages(docs).shares(pa.array(["bropfknarz"]))[0, 0] == 1
+    scores = least_scores(docs.union(spark.createDataFrame([(0, "gruft schtel " * 5 + str(i), "yy", 0) for i in range(3)], SCHEMA)))
+    assert scores["xx"] == pytest.approx(0.5, abs=0.01) and set(scores) == {"xx", "yy"}
+
+
 def test_toxicity_learns_from_toxic_and_unlabelled_texts():
     choose = np.random.default_rng(2)
     harmless = [np.unique(choose.integers(0, 500, 40)).astype(np.int32) for _ in range(2000)]
