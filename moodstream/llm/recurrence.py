@@ -77,11 +77,22 @@ def pack(
     return pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(columns, _SCHEMA, strict=True)], schema=_SCHEMA)
 
 
+def _joined(batches: list[pa.RecordBatch], name: str, kind: str | type) -> np.ndarray:
+    """All values of a binary column as one array, copied once."""
+    parts = [np.zeros(0, np.uint8)]
+    for column in (batch.column(name) for batch in batches):
+        _, offsets, data = column.buffers()
+        if len(column) and data is not None:
+            ends = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+            parts.append(np.frombuffer(data, np.uint8)[ends[0] : ends[-1]])
+    return np.concatenate(parts).view(kind)
+
+
 def unpack(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The owner of each hash, the hashes, their counts and the known hashes of packed rows."""
-    owners, sizes, hashes, counts, known = (b"".join(x for batch in batches for x in batch.column(name).to_pylist()) for name in _BINARY)
-    owner = np.repeat(np.frombuffer(owners, np.int64), np.frombuffer(sizes, "<u4"))
-    return owner, np.frombuffer(hashes, np.uint64), np.frombuffer(counts, "<u4"), np.frombuffer(known, np.uint64)
+    kinds = (np.int64, "<u4", np.uint64, "<u4", np.uint64)
+    owners, sizes, hashes, counts, known = (_joined(batches, name, kind) for name, kind in zip(_BINARY, kinds, strict=True))
+    return np.repeat(owners, sizes), hashes, counts, known
 
 
 def _recurs(owners: np.ndarray, hashes: np.ndarray, known: np.ndarray, by_owner: bool) -> np.ndarray:

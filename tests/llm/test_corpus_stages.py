@@ -6,10 +6,12 @@ import base64
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from corpus_pipeline import cut_repeated_passages, drop_toxic, keep_known_languages, keep_one_of_each_group
+from moodstream.session import small_arrow_batches
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -31,6 +33,21 @@ def test_one_copy_of_each_text_stays_whole(spark):
     assert sorted(((x.doc_id, x.text) for x in kept.collect()), key=str) == sorted(wanted, key=str)
 
 
+def test_large_rows_reach_python_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        for given, most in (("64m", 4 << 20), ("2m", 2 << 20)):
+            spark.conf.set(setting, given)
+            small_arrow_batches(spark)
+            rows = spark.range(0, 24, 1, 1).selectExpr("repeat('x', 1000000) as text")
+            sizes = rows.mapInArrow(lambda batches: (pa.record_batch({"n": [x.nbytes]}) for x in batches), "n long").collect()
+            assert sum(x.n for x in sizes) >= 24_000_000
+            assert max(x.n for x in sizes) <= most + 1_100_000
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_texts_stay_when_none_has_a_known_language(spark):
     rows = [(1, "Some text"), (2, "12 !"), (3, None), (4, "日本語"), (None, "more text")]
     docs = spark.createDataFrame([(i, x, None, "made up", 0) for i, x in rows], SCHEMA)
