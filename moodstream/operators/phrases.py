@@ -37,8 +37,11 @@ def shared_phrases(posts: DataFrame, least_posts: int = 10) -> DataFrame:
         return F.array_join(F.slice("words", F.col("at"), length), " ")
 
     def counted(places: DataFrame, length) -> DataFrame:
-        """Adds the digest of the phrase of this length at each place and its posts; 0 if too few, or past the text's end."""
-        found = places.join(texts, _POST).withColumn("_length", length)
+        """Adds the digest of the phrase of this length at each place and its posts; 0 if too few, or past the text's end.
+
+        ``places`` come with the words of their text, which are dropped.
+        """
+        found = places.withColumn("_length", length)
         fits = F.col("at") + F.col("_length") - 1 <= F.size("words")
         found = found.withColumn("longer", F.when(fits, F.unhex(F.md5(phrase(F.col("_length")))))).drop("words", "_length")
         shared = found.where("longer is not null").select("longer", *_POST).distinct().groupBy("longer").agg(F.count("*").alias("longer_posts"))
@@ -50,20 +53,20 @@ def shared_phrases(posts: DataFrame, least_posts: int = 10) -> DataFrame:
         return spans.join(some, "phrase", "left_semi")
 
     # A span: the phrase of ``length`` words at a place, its posts, and the posts of the one that is ``width`` words longer.
-    starts = texts.select(*_POST, F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("at"))
+    starts = texts.select(*_POST, "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("at"))
     shared = ["longer as phrase", "longer_posts as posts"]
     places = written(counted(starts, F.lit(2)).where("longer_posts > 0").selectExpr(*_POST, "at", *shared))
     spans: dict[int, DataFrame] = {}
     length = 2
     while not places.isEmpty():
-        both = written(counted(places, F.lit(2 * length)))
+        both = written(counted(places.join(texts, _POST), F.lit(2 * length)))
         spans[length] = changing(both.selectExpr(*_POST, "at", f"{length} as length", "phrase", "posts", "longer_posts"))
         places = both.where("longer_posts > 0").selectExpr(*_POST, "at", *shared)
         length *= 2
     width, open_spans = length // 2, spans.get(length // 2)
     while width > 1:
         width //= 2
-        both = written(counted(open_spans.withColumnRenamed("longer_posts", "end_posts"), F.col("length") + width))
+        both = written(counted(open_spans.withColumnRenamed("longer_posts", "end_posts").join(texts, _POST), F.col("length") + width))
         lower = both.select(*_POST, "at", "length", "phrase", "posts", "longer_posts")
         upper = both.where("longer_posts > 0").selectExpr(*_POST, "at", f"length + {width} as length", *shared, "end_posts as longer_posts")
         halves = changing(lower.unionByName(upper))
