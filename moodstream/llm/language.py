@@ -25,6 +25,8 @@ from moodstream.session import cut_lineage
 UNDETERMINED = "und"
 _BITS = 20
 _COUNTED_AT_ONCE = 1 << 19
+_ROWS_AT_ONCE = 1 << 15
+_TEXT_BYTES = 1 << 18
 _TEXTS_FOR_TWO = 400
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -87,36 +89,43 @@ class LanguageFilters:
         return np.clip((shares - self.by_chance) / (1 - self.by_chance), 0, 1)
 
 
-def _ngram_counts(labelled: DataFrame) -> DataFrame:
-    """How often each n-gram stands in all texts of a language and half: lang, half, gram and n; keys may repeat."""
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, with the sum of its counts."""
+    keys, place = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([x for _, x in parts]), len(keys)).astype(np.int64)
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, place = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
-        return keys, np.bincount(place, np.concatenate([x for _, x in parts]), len(keys)).astype(np.int64)
 
-    def rows(keys: np.ndarray, counts: np.ndarray, owners: dict[tuple[str, int], int]) -> pa.RecordBatch:
-        languages, halves = zip(*owners, strict=True)
-        owner = keys >> np.uint64(32)
+def _count_rows(keys: np.ndarray, counts: np.ndarray, owners: dict[tuple[str, int], int]) -> Iterator[pa.RecordBatch]:
+    """Counts in small batches, as Spark holds each batch whole outside its heap."""
+    languages, halves = zip(*owners, strict=True)
+    for first in range(0, len(keys), _ROWS_AT_ONCE):
+        some = keys[first : first + _ROWS_AT_ONCE]
+        owner, gram = some >> np.uint64(32), (some & np.uint64(0xFFFFFFFF)).astype(np.int64)
         language = pa.array(languages, pa.string()).take(pa.array(owner))
-        columns = [language, pa.array(np.array(halves, np.int64)[owner]), pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(counts)]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "half", "gram", "n"])
+        columns = [language, pa.array(np.array(halves, np.int64)[owner]), pa.array(gram), pa.array(counts[first : first + _ROWS_AT_ONCE])]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "half", "gram", "n"])
+
+
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """lang, half, gram and n from batches of text, lang and half."""
+    owners: dict[tuple[str, int], int] = {}
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for batch in byte_slices(batches, "text", _TEXT_BYTES):
+        pairs = zip(batch.column("lang").to_pylist(), batch.column("half").to_pylist(), strict=True)
+        owner = np.array([owners.setdefault(x, len(owners)) for x in pairs], np.uint64)
+        grams, bounds = _ngrams(batch.column("text"))
+        parts.append(np.unique(np.repeat(owner << np.uint64(32), np.diff(bounds)) | grams, return_counts=True))
+        if sum(len(x) for x, _ in parts) > _COUNTED_AT_ONCE:
+            parts = [_merged(parts)]
+            if 2 * len(parts[0][0]) > _COUNTED_AT_ONCE:
+                yield from _count_rows(*parts.pop(), owners)
+    if parts and owners:
+        yield from _count_rows(*_merged(parts), owners)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners: dict[tuple[str, int], int] = {}
-        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-        for batch in byte_slices(batches, "text"):
-            pairs = zip(batch.column("lang").to_pylist(), batch.column("half").to_pylist(), strict=True)
-            owner = np.array([owners.setdefault(x, len(owners)) for x in pairs], np.uint64)
-            grams, bounds = _ngrams(batch.column("text"))
-            parts.append(np.unique(np.repeat(owner << np.uint64(32), np.diff(bounds)) | grams, return_counts=True))
-            if sum(len(x) for x, _ in parts) > _COUNTED_AT_ONCE:
-                parts = [merged(parts)]
-                if 2 * len(parts[0][0]) > _COUNTED_AT_ONCE:
-                    yield rows(*parts.pop(), owners)
-        if parts and owners:
-            yield rows(*merged(parts), owners)
 
-    return labelled.select("text", "lang", "half").mapInArrow(count, "lang string, half long, gram long, n long")
+def _ngram_counts(labelled: DataFrame) -> DataFrame:
+    """How often each n-gram stands in all texts of a language and half: lang, half, gram and n; keys may repeat."""
+    return labelled.select("text", "lang", "half").mapInArrow(_count_ngrams, "lang string, half long, gram long, n long")
 
 
 def _labelled(docs: DataFrame) -> DataFrame:
@@ -171,7 +180,7 @@ def least_scores(docs: DataFrame, counts: DataFrame | None = None) -> dict[str,
     models = spark.sparkContext.broadcast([_build(counts.where(f"half <> {x}"), texts.where(f"half <> {x}").drop("half")) for x in (0, 1)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in byte_slices(batches, "text"):
+        for batch in byte_slices(batches, "text", _TEXT_BYTES):
             for half, filters in enumerate(models.value):
                 some = batch.filter(pc.equal(batch.column("half"), half))
                 places = {x: i for i, x in enumerate(filters.languages if filters else [])}

@@ -193,7 +193,8 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, end_id: int = 2, capac
     before = counts.select("length", "_slice", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_before"))
     within = F.row_number().over(Window.partitionBy("length", "_slice").orderBy("doc_id", "piece", "start")) - 1
     numbered = sliced.withColumn("_within", within).join(before, ["length", "_slice"]).withColumn("_number", F.col("_before") + F.col("_within"))
-    plan = F.broadcast(spark.createDataFrame(places, "length long, _from long, _sequence long, offset long, _to long"))
+    table = pa.Table.from_pandas(places, preserve_index=False)  # read without Python workers, unlike a list of rows
+    plan = F.broadcast(spark.createDataFrame(table, "length long, _from long, _sequence long, offset long, _to long"))
     placed = numbered.join(plan, (numbered.length == plan.length) & F.col("_number").between(F.col("_from"), F.col("_to") - 1))
     sequence = F.col("_sequence") + F.col("_number") - F.col("_from")
     return placed.select("doc_id", "piece", "start", numbered.length, "ids_crc32", sequence.alias("sequence_id"), "offset")

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from moodstream.llm.arrays import mix
+from moodstream.llm.arrays import byte_slices, mix
 
 #: A packed row: ``sizes`` hashes for each of ``owners``; ``counts`` is empty or has a number per hash.
 #: ``told`` rows hold hashes that are known to recur, in a bucket of owners.  ``known`` needs no owner.
@@ -168,7 +168,8 @@ def recurring(packed: DataFrame, buckets: int, by_owner: bool) -> DataFrame:
         owners, hashes, _, known = unpack(asked)
         asked.clear()
         recurs = _recurs(owners, hashes, known, by_owner)
-        yield pack(owner_buckets(owners[recurs], buckets), owners[recurs], hashes[recurs], buckets, told=True)
+        told = pack(owner_buckets(owners[recurs], buckets), owners[recurs], hashes[recurs], buckets, told=True)
+        yield from byte_slices(iter([told]), "hashes")  # Spark holds each batch whole outside its heap
 
     met = packed.repartitionById(buckets, packed.bucket).mapInArrow(find, PACKED)
     return by_owner_rows(met, buckets).select("owner", "hashes")

@@ -76,6 +76,15 @@ def _shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
     return recurring(docs.select("text").mapInArrow(send, PACKED), buckets, by_owner=True)
 
 
+def _apart(rows: DataFrame) -> DataFrame:
+    """The same rows, to be joined by a shuffle however small the other side is.
+
+    A broadcast join would leave the Python steps before and after it in one task.  Each task would then need
+    two Python workers, and Spark keeps both for later tasks, with all the memory they took.
+    """
+    return rows.hint("merge")
+
+
 def _rarest_shared(sets: DataFrame, buckets: int, percent: int) -> DataFrame:
     """Pairs (a, b) of sets that share one of their rarest elements, enough to connect all similar sets.
 
@@ -95,7 +104,7 @@ def _rarest_shared(sets: DataFrame, buckets: int, percent: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners, hashes, _, _ = unpack(list(batches))
         _, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        yield pack(owner_buckets(owners, buckets), owners, hashes, buckets, counts[codes])
+        yield from byte_slices(iter([pack(owner_buckets(owners, buckets), owners, hashes, buckets, counts[codes])]), "hashes")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +129,7 @@ def _rarest_shared(sets: DataFrame, buckets: int, percent: int) -> DataFrame:
 
     asked = sets.select("node", "shared").mapInArrow(ask, PACKED)
     counted = by_owner_rows(asked.repartitionById(buckets, asked.bucket).mapInArrow(count, PACKED), buckets)
-    chosen = counted.join(sets.select("node", "total"), counted.owner == sets.node).mapInArrow(choose, PACKED)
+    chosen = _apart(counted).join(sets.select("node", "total"), counted.owner == sets.node).mapInArrow(choose, PACKED)
     return chosen.repartitionById(buckets, chosen.bucket).mapInArrow(pair, "a long, b long")
 
 
@@ -155,7 +164,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
                 ["node", "total", "shared", "size"],
             )
 
-    sets = shared.join(totals, shared.node == totals.set_key).select("node", "total", "hashes")
+    sets = _apart(shared).join(totals, shared.node == totals.set_key).select("node", "total", "hashes")
     sets = cut_lineage(sets.mapInArrow(enough, "node long, total long, shared binary, size long"), spark, "similar_documents", "sets")
     groups = components(_rarest_shared(sets, buckets, percent))
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from moodstream.operators.components import components
+from moodstream.llm import shingles
 from moodstream.llm.merkle import fingerprints
 from moodstream.llm.shingles import similar_documents
 from moodstream.llm.spans import repeated_passages, without_repeated_passages
@@ -70,6 +71,24 @@ def test_similar_documents_of_odd_tables(spark, docs):
     assert sorted((x.n_shingles, x.component_id or -1) for x in found) == [(0, -1), (2, 4), (2, 4), (2, 4)]
 
 
+def test_no_task_of_similar_documents_needs_two_python_workers(docs, monkeypatch):
+    plans = []
+
+    def noted(step):
+        def run(rows, *rest):
+            rows.collect()
+            plans.append(rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+            return step(rows, *rest)
+
+        return run
+
+    monkeypatch.setattr(shingles, "cut_lineage", noted(shingles.cut_lineage))
+    monkeypatch.setattr(shingles, "components", noted(shingles.components))
+    similar_documents(docs).collect()
+    between = [x for plan in plans for x in plan.split("MapInArrow")[1:-1]]
+    assert len(between) >= 6 and all("Exchange" in x for x in between)
+
+
 def test_links_along_the_tree_connect_all_similar_sets():
     choose = np.random.default_rng(1)
     sets = [np.unique(choose.integers(0, 14, choose.integers(1, 12))).astype(np.uint64) for _ in range(80)]

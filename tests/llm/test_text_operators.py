@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moodstream.llm.bpe import SPLIT_PATTERN, byte_bpe, decode_ids, encode_texts, round_trip_digests
 from moodstream.llm.html_text import extract_text, page_text
-from moodstream.llm.language import _labelled, _ngram_counts, in_known_language, learn_languages, least_scores, predict_languages
+from moodstream.llm.language import _count_ngrams, _labelled, _ngram_counts, in_known_language, learn_languages, least_scores, predict_languages
 from moodstream.llm.packing import SequencePlan, best_plan, pack_documents
 from moodstream.llm.tokens import PieceCounter, token_counts
 from moodstream.llm.toxicity import fit_toxicity, learn_toxicity, score_toxicity
@@ -121,6 +121,16 @@ def test_every_labelled_text_counts(spark):
     assert scores["xx"] == pytest.approx(0.5, abs=0.01) and set(scores) == {"xx", "yy"}
 
 
+def test_ngram_counts_leave_in_small_batches():
+    # Letters at random, made up for this: nearly every run of four is a new one.
+    choose = random.Random(4)
+    texts = ["".join(choose.choices("abcdefghijklmnopqrstuvwxyz", k=10_000)) for _ in range(60)]
+    batch = pa.record_batch({"text": texts, "lang": ["xx", "yy"] * 30, "half": pa.array([0, 1, 1] * 20, pa.int64())})
+    found = [*_count_ngrams(iter([batch]))]
+    assert sum(pa.compute.sum(x.column("n")).as_py() for x in found) == 60 * 9_997
+    assert max(x.nbytes for x in found) < 2 << 20 < sum(x.nbytes for x in found)
+
+
 def test_toxicity_learns_from_toxic_and_unlabelled_texts():
     choose = np.random.default_rng(2)
     harmless = [np.unique(choose.integers(0, 500, 40)).astype(np.int32) for _ in range(2000)]
