@@ -7,12 +7,14 @@ import json
 import math
 import subprocess
 import sys
+import threading
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from moodstream.operators import cells as C
@@ -22,6 +24,7 @@ from moodstream.plans import feed as PF
 from moodstream.plans import messages as PM
 from moodstream.plans import posts as PP
 from moodstream.plans import store as PS
+from moodstream.plans.outputs import print_files
 from moodstream.schema import FAMILIES, is_long_field
 from moodstream.streaming import jobs as SJ
 from moodstream.streaming.sessions import author_sessions
@@ -173,6 +176,19 @@ print("lines", console_preview(SparkSession.builder.master("local[2]").config(ma
     assert printed.count("randomname") == int(printed.rsplit("lines ", 1)[1]) > 0
 
 
+def test_console_prints_files_at_the_same_time(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "one"), (2, "two")], "n int, line string").repartitionByRange(2, "n").write.parquet(str(tmp_path / "lines"))
+    together, save, printed = threading.Barrier(2, timeout=60), DataFrameWriter.save, []
+
+    def wait_and_save(writer, *args, **options):
+        together.wait()  # raises an error unless both files are being printed
+        printed.append(save(writer, *args, **options))
+
+    monkeypatch.setattr(DataFrameWriter, "save", wait_and_save)
+    print_files(spark.read.parquet(str(tmp_path / "lines")), ["line"], rows_per_file=1)
+    assert len(printed) == 2
+
+
 def test_archive_and_timelines_of_the_feed(spark, case):
     data_dir, _ = case
     table = pd.read_parquet(f"{data_dir}/feed_lines.parquet")
