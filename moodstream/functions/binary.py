@@ -41,4 +41,5 @@ def decode_long_cell(b: Column) -> Column:
 
 
 def utf8_bytes(s: Column) -> Column:
-    return F.encode(s, "UTF-8")
+    """The text's bytes as Spark keeps them, which is UTF-8 already; ``encode`` would decode and encode them again."""
+    return s.cast("binary")

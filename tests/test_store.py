@@ -6,8 +6,14 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from moodstream.functions.binary import utf8_bytes
+from moodstream.functions.text import Dictionaries
+from moodstream.operators.cells import rows_to_cells
+from moodstream.operators.ingest import ingest_posts
 from moodstream.plans import store as PS
+from moodstream.schema import MESSAGE_DDL
 
 LONG_QUALIFIERS = {"created_at", "level", "id", "char_count", "emoji_count", "unique_emoji_count",
                    "most_used_emoji_count"}
@@ -225,3 +231,20 @@ def test_rescore_store_texts(spark, data_dir):
     got = {(r["city"], bytes(r["row_key"]), r["stored_level"], r["new_level"])
            for r in PS.rescore_store_texts(spark, data_dir).collect()}
     assert got == want
+
+
+def test_text_cells_hold_utf8_without_encoding_again(spark):
+    texts = ["", "null", "café \U0001f600", "a\u0000b", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string").select("n", utf8_bytes(F.col("text")).alias("value"))
+    assert [x.value for x in rows.orderBy("n").collect()] == [None if x is None else x.encode() for x in texts]
+    assert "encode(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_exported_text_of_odd_payloads_is_utf8(spark):
+    # A payload made up for the test: half of a surrogate pair, a nested object, a null and a missing field.
+    payload = '{"id": 5, "text": "x \\ud83d y", "source": null, "place": {"name": "é"}, "user": {"name": "\U0001f600"}}'
+    message = spark.createDataFrame([("paris", 0, 1, None, None, payload)], MESSAGE_DDL)
+    cells = rows_to_cells(ingest_posts(message, Dictionaries())).collect()
+    found = {(x.family, x.qualifier): bytes(x.value) for x in cells}
+    assert found["tweet", "text"] == b"x ? y" and found["tweet", "source"] == b"null" and found["tweet", "geo"] == b""
+    assert found["tweet", "place"] == '{"name":"é"}'.encode() and found["user", "name"] == "\U0001f600".encode()
